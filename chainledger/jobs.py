@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chainledger.config import PlatformConfig, load_config
-from chainledger.operators import activity, prices as price_ops
+from chainledger.operators import activity, prices as price_ops, wallets
 from chainledger.operators.common import lowered
 from chainledger.plans import reports
 from chainledger.session import use_utc
@@ -108,3 +108,40 @@ def daily_platform_report(spark: SparkSession, base: str) -> DataFrame:
 def daily_platform_report_successful(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
     return reports.daily_platform_report(led.tx, led.traces, led.prices, led.cfg, successful_only=True)
+
+
+# ----------------------------------------------------------------- wallets
+
+def wallet_activity(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return wallets.wallet_activity(led.tx, led.cfg)
+
+
+def wallet_rankings(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return wallets.wallet_rankings(led.tx, led.cfg)
+
+
+def contract_breakdown(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return wallets.contract_breakdown(led.tx, led.cfg)
+
+
+def contract_pivot(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return wallets.contract_pivot(led.tx, led.cfg)
+
+
+def user_leaderboard(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return wallets.user_leaderboard(led.tx, led.prices, led.cfg)
+
+
+def wallet_sessions(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return wallets.wallet_sessions(led.tx, led.cfg)
+
+
+def whale_transactions(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return wallets.whale_transactions(led.tx, led.prices, led.cfg)

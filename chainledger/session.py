@@ -18,13 +18,14 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that materialise intermediate tables, targets or streaming
     checkpoints write under it, so any executor can read them back after a
-    failure.
+    failure.  Without that setting the SQL warehouse folder is used.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
-        raise RuntimeError("set spark.checkpoint.dir to a shared folder before running this job")
+        # The warehouse is the other folder every executor of a cluster shares.
+        root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_chainledger_work")
     return root
 
 
