@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chainledger.config import PlatformConfig, load_config
-from chainledger.operators import activity, prices as price_ops, wallets
+from chainledger.operators import activity, cohorts, prices as price_ops, wallets
 from chainledger.operators.common import lowered
 from chainledger.plans import reports
 from chainledger.session import use_utc
@@ -145,3 +145,60 @@ def wallet_sessions(spark: SparkSession, base: str) -> DataFrame:
 def whale_transactions(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
     return wallets.whale_transactions(led.tx, led.prices, led.cfg)
+
+
+# ----------------------------------------------------------------- cohorts
+
+def first_seen(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.first_seen(led.tx, led.cfg)
+
+
+def wallet_labels(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.wallet_labels(led.tx, led.cfg)
+
+
+def cohort_activity(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.cohort_activity(led.tx, led.cfg)
+
+
+def cohort_retention(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.cohort_retention(led.tx, led.cfg)
+
+
+def classify_daily_users(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.classify_daily_users(led.tx, led.cfg)
+
+
+def daily_user_mix(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.daily_user_mix(led.tx, led.cfg)
+
+
+def daily_wallet_rosters(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.daily_wallet_rosters(led.tx, led.cfg)
+
+
+def retention_report(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.retention_report(led.tx, led.cfg)
+
+
+def cohort_value_ltv(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.cohort_value_ltv(led.tx, led.cfg)
+
+
+def entry_contract_retention(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.entry_contract_retention(led.tx, led.cfg)
+
+
+def active_wallets_rolling(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return cohorts.active_wallets_rolling(led.tx, led.cfg)
