@@ -13,7 +13,7 @@ from functools import cached_property
 from pyspark.sql import DataFrame, SparkSession
 
 from chainledger.config import PlatformConfig, load_config
-from chainledger.operators import activity, cohorts, prices as price_ops, wallets
+from chainledger.operators import activity, cohorts, prices as price_ops, treasury, wallets
 from chainledger.operators.common import lowered
 from chainledger.plans import reports
 from chainledger.session import use_utc
@@ -202,3 +202,79 @@ def entry_contract_retention(spark: SparkSession, base: str) -> DataFrame:
 def active_wallets_rolling(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
     return cohorts.active_wallets_rolling(led.tx, led.cfg)
+
+
+# ---------------------------------------------------------------- treasury
+
+def contract_revenue(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.contract_revenue(led.traces, led.prices, led.cfg)
+
+
+def total_revenue(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.total_revenue(led.traces, led.prices, led.cfg)
+
+
+def creator_payout_total(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.creator_payout_total(led.traces, led.prices, led.cfg)
+
+
+def recipient_payouts(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.recipient_payouts(led.traces, led.cfg)
+
+
+def creator_payouts_monthly(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.creator_payouts_monthly(led.traces, led.cfg)
+
+
+def revenue_by_day_contract(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.revenue_by_day_contract(led.traces, led.prices, led.cfg)
+
+
+def wallet_flows(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.wallet_flows(led.traces, led.transfers, treasury.holdings_frame(spark, led.cfg))
+
+
+def treasury_portfolio(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.treasury_portfolio(led.traces, led.transfers, led.prices,
+                                       treasury.holdings_frame(spark, led.cfg), led.cfg)
+
+
+def treasury_portfolio_net(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.treasury_portfolio_net(led.traces, led.transfers, led.prices,
+                                           treasury.holdings_frame(spark, led.cfg), led.cfg)
+
+
+def treasury_daily_balance(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.treasury_daily_balance(led.traces, led.cfg)
+
+
+def wallet_native_balances(spark: SparkSession, base: str) -> DataFrame:
+    return treasury.wallet_native_balances(Ledger(spark, base).traces)
+
+
+def token_holder_balances(spark: SparkSession, base: str) -> DataFrame:
+    return treasury.token_holder_balances(Ledger(spark, base).transfers)
+
+
+def top_token_holders(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.top_token_holders(led.transfers, treasury.holdings_frame(spark, led.cfg))
+
+
+def holder_concentration(spark: SparkSession, base: str) -> DataFrame:
+    return treasury.holder_concentration(Ledger(spark, base).transfers)
+
+
+def token_flows_daily(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return treasury.token_flows_daily(led.transfers, treasury.holdings_frame(spark, led.cfg))
