@@ -12,12 +12,14 @@ from functools import cached_property
 
 from pyspark.sql import DataFrame, SparkSession
 
+from chainledger import schemas
 from chainledger.config import PlatformConfig, load_config
-from chainledger.operators import activity, cohorts, prices as price_ops, treasury, wallets
+from chainledger.operators import activity, cohorts, prices as price_ops, tags, treasury, wallets
 from chainledger.operators.common import lowered
-from chainledger.plans import reports
-from chainledger.session import use_utc
-from chainledger.sources.tables import read_table
+from chainledger.plans import ingest, reports
+from chainledger.session import fresh_dir, use_utc
+from chainledger.sources import blocks, tables
+from chainledger.sources.tables import read_table, table_path
 
 
 class Ledger:
@@ -278,3 +280,81 @@ def holder_concentration(spark: SparkSession, base: str) -> DataFrame:
 def token_flows_daily(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
     return treasury.token_flows_daily(led.transfers, treasury.holdings_frame(spark, led.cfg))
+
+
+# --------------------------------------------------------------- ingestion
+
+def decode_block_transactions(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.decode_block_transactions(Ledger(spark, base).raw("blocks"))
+
+
+def block_quarantine(spark: SparkSession, base: str) -> DataFrame:
+    return blocks.block_quarantine(Ledger(spark, base).raw("blocks"))
+
+
+def conform_ingested(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return ingest.conform_ingested(led.raw("blocks"), led.raw("receipts"))
+
+
+def block_gap_report(spark: SparkSession, base: str) -> DataFrame:
+    return ingest.block_gap_report(Ledger(spark, base).raw("blocks"))
+
+
+def reconcile_stored_transactions(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return ingest.reconcile_stored_transactions(led.raw("stored_transactions"), led.raw("blocks"))
+
+
+def landed_fee_daily(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return ingest.landed_fee_daily(led.raw("blocks"), led.raw("receipts"))
+
+
+def ingest_blocks_batch(spark: SparkSession, base: str, target: str | None = None,
+                        watched_only: bool = False) -> DataFrame:
+    """Store every landed transaction of ``base`` not yet in ``target``; returns the target.
+
+    ``target`` defaults to the folder's own stored-transactions table.
+    """
+    led = Ledger(spark, base)
+    path = target or table_path(base, "stored_transactions")
+    ingest.ingest_blocks(spark, led.raw("blocks"), path, led.cfg if watched_only else None)
+    return ingest.read_target(spark, path)
+
+
+def ingest_watched_only(spark: SparkSession, base: str, target: str | None = None) -> DataFrame:
+    return ingest_blocks_batch(spark, base, target, watched_only=True)
+
+
+# ------------------------------------------------------------ conformed tables
+
+def _write_conformed(spark: SparkSession, df: DataFrame, name: str, out: str | None) -> DataFrame:
+    path = out or fresh_dir(spark, f"conformed-{name}")
+    df.write.mode("overwrite").parquet(path)
+    return spark.read.schema(schemas.TABLES[name]).parquet(path)
+
+
+def conform_transactions(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    led = Ledger(spark, base)
+    return _write_conformed(spark, tables.conform_transactions(led.raw("transactions")), "transactions", out)
+
+
+def conform_traces(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    led = Ledger(spark, base)
+    return _write_conformed(spark, tables.conform_traces(led.raw("traces")), "traces", out)
+
+
+def conform_token_transfers(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    led = Ledger(spark, base)
+    return _write_conformed(spark, tables.conform_token_transfers(led.raw("token_transfers")), "token_transfers",
+                            out)
+
+
+def conform_prices(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    led = Ledger(spark, base)
+    return _write_conformed(spark, tables.conform_prices(led.raw("prices")), "prices", out)
+
+
+def address_tag_resolution(spark: SparkSession, base: str) -> DataFrame:
+    return tags.address_tag_resolution(Ledger(spark, base).raw("address_tags"))

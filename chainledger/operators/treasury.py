@@ -12,7 +12,11 @@ from chainledger.operators.common import TRACE_KEY, TRANSFER_KEY, ZERO_ADDRESS,
 from chainledger.operators.prices import latest_prices, midnight_price, newest_symbol_price
 from chainledger.sources.tables import in_list
 
-ZERO = F.lit(0).cast("decimal(38,0)")
+
+
+def _zero():
+    return F.lit(0).cast("decimal(38,0)")
+
 
 HOLDINGS_SCHEMA = T.StructType([
     T.StructField("token", T.StringType()),
@@ -158,8 +162,8 @@ def holding_flows(traces: DataFrame, transfers: DataFrame, holdings: DataFrame)
     )
     return h.join(sums, "token", "left").select(
         "token", "contract_address", "decimals", "inflow_wallet", "outflow_wallet", "peg_usd",
-        F.coalesce(F.col("received_raw"), ZERO).alias("received_raw"),
-        F.coalesce(F.col("sent_raw"), ZERO).alias("sent_raw"),
+        F.coalesce(F.col("received_raw"), _zero()).alias("received_raw"),
+        F.coalesce(F.col("sent_raw"), _zero()).alias("sent_raw"),
         F.coalesce(F.col("inflow_rows"), F.lit(0)).alias("inflow_rows"),
         F.coalesce(F.col("outflow_rows"), F.lit(0)).alias("outflow_rows"),
     )
@@ -208,7 +212,7 @@ def treasury_portfolio(traces: DataFrame, transfers: DataFrame, prices: DataFram
     if include_outflow_only:
         has_in = has_in | (F.col("outflow_rows") > 0)
     paired = F.col("inflow_wallet") == F.col("outflow_wallet")
-    balance_raw = (F.when(~has_in, ZERO)
+    balance_raw = (F.when(~has_in, _zero())
                    .when(paired, _diff(F.col("received_raw"), F.col("sent_raw")))
                    .otherwise(F.col("received_raw")))
     balance = scaled(balance_raw, F.col("decimals"))
@@ -244,8 +248,8 @@ def treasury_daily_balance(traces: DataFrame, cfg: PlatformConfig) -> DataFrame:
         TRACE_KEY,
     )
     daily = t.groupBy(utc_day(F.col("block_time")).alias("day")).agg(
-        F.coalesce(F.sum(F.when(in_list(F.col("to_address"), w), F.col("value_raw"))), ZERO).alias("in_raw"),
-        F.coalesce(F.sum(F.when(in_list(F.col("from_address"), w), F.col("value_raw"))), ZERO).alias("out_raw"),
+        F.coalesce(F.sum(F.when(in_list(F.col("to_address"), w), F.col("value_raw"))), _zero()).alias("in_raw"),
+        F.coalesce(F.sum(F.when(in_list(F.col("from_address"), w), F.col("value_raw"))), _zero()).alias("out_raw"),
     ).withColumn("net_raw", _diff(F.col("in_raw"), F.col("out_raw")))
     running = Window.orderBy("day").rowsBetween(Window.unboundedPreceding, 0)
     return daily.select(
@@ -260,8 +264,8 @@ def wallet_native_balances(traces: DataFrame) -> DataFrame:
     t = once(traces.filter(F.col("success") & (F.col("value_raw") > 0))
              .select("tx_hash", "trace_address", "from_address", "to_address", "value_raw"), TRACE_KEY)
     received = t.filter(F.col("to_address").isNotNull()).select(
-        F.col("to_address").alias("address"), F.col("value_raw").alias("r"), ZERO.alias("s"))
-    sent = t.select(F.col("from_address").alias("address"), ZERO.alias("r"), F.col("value_raw").alias("s"))
+        F.col("to_address").alias("address"), F.col("value_raw").alias("r"), _zero().alias("s"))
+    sent = t.select(F.col("from_address").alias("address"), _zero().alias("r"), F.col("value_raw").alias("s"))
     sums = received.unionByName(sent).groupBy("address").agg(F.sum("r").alias("r"), F.sum("s").alias("s"))
     return sums.select("address", native(F.col("r")).alias("received_native"),
                        native(F.col("s")).alias("sent_native"),
@@ -277,9 +281,9 @@ def token_holder_balances(transfers: DataFrame) -> DataFrame:
     ev = x.select("contract_address", "from_address", "to_address", "amount_raw",
                   F.explode(holders).alias("holder"))
     sums = ev.groupBy(F.col("contract_address").alias("token"), "holder").agg(
-        F.coalesce(F.sum(F.when(F.col("to_address") == F.col("holder"), F.col("amount_raw"))), ZERO)
+        F.coalesce(F.sum(F.when(F.col("to_address") == F.col("holder"), F.col("amount_raw"))), _zero())
         .alias("received_raw"),
-        F.coalesce(F.sum(F.when(F.col("from_address") == F.col("holder"), F.col("amount_raw"))), ZERO)
+        F.coalesce(F.sum(F.when(F.col("from_address") == F.col("holder"), F.col("amount_raw"))), _zero())
         .alias("sent_raw"),
         F.count(F.lit(1)).alias("transfers"),
     )
@@ -330,9 +334,9 @@ def token_flows_daily(transfers: DataFrame, holdings: DataFrame) -> DataFrame:
                                             "from_address", "to_address", "amount_raw"), TRANSFER_KEY)
     x = x.join(F.broadcast(held), "contract_address")
     daily = x.groupBy("token", "decimals", utc_day(F.col("block_time")).alias("day")).agg(
-        F.coalesce(F.sum(F.when(F.col("to_address") == F.col("inflow_wallet"), F.col("amount_raw"))), ZERO)
+        F.coalesce(F.sum(F.when(F.col("to_address") == F.col("inflow_wallet"), F.col("amount_raw"))), _zero())
         .alias("in_raw"),
-        F.coalesce(F.sum(F.when(F.col("from_address") == F.col("outflow_wallet"), F.col("amount_raw"))), ZERO)
+        F.coalesce(F.sum(F.when(F.col("from_address") == F.col("outflow_wallet"), F.col("amount_raw"))), _zero())
         .alias("out_raw"),
         F.count(F.lit(1)).alias("transfers"),
     )

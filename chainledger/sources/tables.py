@@ -75,3 +75,29 @@ def in_list(col: Column, values) -> Column:
 
 def write_table(df: DataFrame, path: str, mode: str = "overwrite") -> None:
     df.write.mode(mode).parquet(path)
+
+
+# Reference SQL (DuckDB) of the conformed tables.
+CONFORM_TRANSACTIONS_SQL = """
+SELECT DISTINCT lower(tx_hash) AS tx_hash, block_number, block_time, tx_index, lower(from_address) AS from_address,
+       lower(to_address) AS to_address, value_raw, gas_price_raw, success, input
+FROM transactions
+"""
+
+CONFORM_TRACES_SQL = """
+SELECT DISTINCT block_time, block_number, lower(tx_hash) AS tx_hash, trace_address, lower(from_address) AS from_address,
+       lower(to_address) AS to_address, value_raw, success, call_type
+FROM traces
+"""
+
+CONFORM_TOKEN_TRANSFERS_SQL = """
+SELECT DISTINCT block_time, block_number, lower(tx_hash) AS tx_hash, evt_index,
+       lower(contract_address) AS contract_address, lower(from_address) AS from_address,
+       lower(to_address) AS to_address, amount_raw
+FROM token_transfers
+"""
+
+CONFORM_PRICES_SQL = """
+SELECT DISTINCT price_time, blockchain, lower(contract_address) AS contract_address, symbol, decimals, price
+FROM prices
+"""
