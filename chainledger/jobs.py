@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainledger import schemas
 from chainledger.config import PlatformConfig, load_config
-from chainledger.operators import activity, cohorts, prices as price_ops, tags, treasury, wallets
+from chainledger.operators import activity, approx, cohorts, graph, prices as price_ops, tags, treasury, wallets
 from chainledger.operators.common import lowered
 from chainledger.plans import ingest, reports
 from chainledger.session import fresh_dir, use_utc
@@ -358,3 +358,41 @@ def conform_prices(spark: SparkSession, base: str, out: str | None = None) -> Da
 
 def address_tag_resolution(spark: SparkSession, base: str) -> DataFrame:
     return tags.address_tag_resolution(Ledger(spark, base).raw("address_tags"))
+
+
+# ------------------------------------------------------ graph and sketches
+
+def funding_clusters(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return graph.funding_clusters(led.tx, led.cfg)
+
+
+def wallet_pagerank(spark: SparkSession, base: str) -> DataFrame:
+    return graph.wallet_pagerank(Ledger(spark, base).tx)
+
+
+def treasury_flow_reach(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return graph.treasury_flow_reach(led.traces, led.cfg)
+
+
+def approx_daily_active_wallets(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return approx.approx_daily_active_wallets(led.tx, led.cfg)
+
+
+def approx_distinct_senders_per_contract(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return approx.approx_distinct_senders_per_contract(led.tx, led.cfg)
+
+
+def approx_value_quantiles(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_value_quantiles(Ledger(spark, base).tx)
+
+
+def approx_top_recipients(spark: SparkSession, base: str) -> DataFrame:
+    return approx.approx_top_recipients(Ledger(spark, base).traces)
+
+
+def gas_price_daily_stats(spark: SparkSession, base: str) -> DataFrame:
+    return approx.gas_price_daily_stats(Ledger(spark, base).tx)

@@ -20,9 +20,8 @@ def checkpoint_root(spark: SparkSession) -> str:
     checkpoints write under it, so any executor can read them back after a
     failure.  Without that setting the SQL warehouse folder is used.
     """
-    root = spark.conf.get("spark.checkpoint.dir", None)
-    if not root:
-        root = spark.sparkContext.getCheckpointDir()
+    sc = spark.sparkContext
+    root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
     if not root:
         # The warehouse is the other folder every executor of a cluster shares.
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_chainledger_work")
@@ -32,3 +31,9 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_dir(spark: SparkSession, name: str) -> str:
     """A new, unique folder under the checkpoint root for one run of a job."""
     return os.path.join(checkpoint_root(spark), f"{name}-{uuid.uuid4().hex}")
+
+
+def ensure_checkpoint_dir(spark: SparkSession) -> None:
+    """Point ``checkpoint()`` at the shared checkpoint folder if nothing else is set."""
+    if not spark.sparkContext.getCheckpointDir():
+        spark.sparkContext.setCheckpointDir(os.path.join(checkpoint_root(spark), "rdd-checkpoints"))
