@@ -14,7 +14,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainledger import schemas
 from chainledger.config import PlatformConfig, load_config
-from chainledger.operators import activity, approx, cohorts, graph, prices as price_ops, tags, treasury, wallets
+from chainledger.operators import activity, approx, cohorts, graph, models, prices as price_ops, tags, treasury, wallets
 from chainledger.operators.common import lowered
 from chainledger.plans import ingest, reports
 from chainledger.session import fresh_dir, use_utc
@@ -396,3 +396,20 @@ def approx_top_recipients(spark: SparkSession, base: str) -> DataFrame:
 
 def gas_price_daily_stats(spark: SparkSession, base: str) -> DataFrame:
     return approx.gas_price_daily_stats(Ledger(spark, base).tx)
+
+
+# ------------------------------------------------------------------ models
+
+def bot_classifier(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return models.bot_classifier(led.tx, led.raw("address_tags"), led.cfg)
+
+
+def churn_prediction(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return models.churn_prediction(led.tx, led.cfg)
+
+
+def transaction_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return models.transaction_anomaly_scores(led.tx, led.traces)
