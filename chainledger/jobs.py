@@ -16,7 +16,7 @@ from chainledger import schemas
 from chainledger.config import PlatformConfig, load_config
 from chainledger.operators import activity, approx, cohorts, graph, models, prices as price_ops, tags, treasury, wallets
 from chainledger.operators.common import lowered
-from chainledger.plans import ingest, reports
+from chainledger.plans import ingest, publish, reports
 from chainledger.session import fresh_dir, use_utc
 from chainledger.sources import blocks, tables
 from chainledger.sources.tables import read_table, table_path
@@ -413,3 +413,12 @@ def churn_prediction(spark: SparkSession, base: str) -> DataFrame:
 def transaction_anomaly_scores(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
     return models.transaction_anomaly_scores(led.tx, led.traces)
+
+
+# ----------------------------------------------------- maintained tables
+
+def publish_reports(spark: SparkSession, base: str, out_root: str | None = None) -> DataFrame:
+    """Write the six platform reports to ``out_root/<name>``; returns rows written per report."""
+    led = Ledger(spark, base)
+    built = publish.build_reports(spark, led.tx, led.traces, led.transfers, led.prices, led.cfg)
+    return publish.publish_reports(spark, built, out_root or fresh_dir(spark, "reports"))

@@ -70,3 +70,25 @@ class SnapshotTable:
     def replace_where(self, version: int, updates: DataFrame, key: list[str]) -> None:
         """Like :meth:`upsert`, but every previous row sharing a key with the updates goes."""
         self.upsert(version, updates, key)
+
+
+class AppendTable:
+    """An append-only table: one part folder per version, read as the union of parts.
+
+    Writing a version that already exists does nothing, so replaying a
+    batch never duplicates rows, and nothing old is rewritten.
+    """
+
+    def __init__(self, spark: SparkSession, root: str, schema: T.StructType):
+        self.inner = SnapshotTable(spark, root, schema)
+        self.spark = spark
+        self.schema = schema
+
+    def read(self, before: int | None = None) -> DataFrame:
+        versions = [v for v in self.inner._versions() if before is None or v < before]
+        if not versions:
+            return self.spark.createDataFrame([], self.schema)
+        return self.spark.read.schema(self.schema).parquet(*[self.inner._dir(v) for v in versions])
+
+    def append(self, version: int, df: DataFrame) -> None:
+        self.inner.publish(version, df)
