@@ -245,3 +245,24 @@ SELECT date_trunc('day', d.block_time) AS day, count(*) AS tx_count,
 FROM ({SQL_DECODED}) d JOIN r ON r.h = d.tx_hash
 GROUP BY 1
 """
+
+# The stored table after ingesting every landed block into a target that
+# starts as the given stored_transactions table.
+_NEW_ROWS = f"""
+SELECT '0x' || CASE WHEN starts_with(d.tx_hash, '0x') THEN substr(d.tx_hash, 3) ELSE d.tx_hash END AS hash,
+       d.block_number, d.from_raw AS from_address, d.to_raw AS to_address, d.value, d.gas_price
+FROM ({SQL_DECODED}) d
+WHERE d.tx_hash NOT IN (SELECT CASE WHEN starts_with(lower(hash), '0x') THEN lower(hash) ELSE '0x' || lower(hash) END
+                        FROM stored_transactions)
+"""
+
+INGEST_BLOCKS_BATCH_SQL = f"""
+SELECT hash, block_number, from_address, to_address, value, gas_price FROM stored_transactions
+UNION ALL {_NEW_ROWS}
+"""
+
+INGEST_WATCHED_ONLY_SQL = f"""
+SELECT hash, block_number, from_address, to_address, value, gas_price FROM stored_transactions
+UNION ALL SELECT * FROM ({_NEW_ROWS})
+WHERE lower(to_address) IN (SELECT lower(address) FROM watchlist WHERE role = 'contract')
+"""
