@@ -49,16 +49,16 @@ def approx_top_recipients(traces: DataFrame, share: float = 0.01) -> DataFrame:
 
     Counts per recipient are exact (a partial-aggregated group-by: one row
     per recipient and task crosses the shuffle), which is inside any error
-    bound a sketch would allow; the threshold needs the total N, a one-row
-    aggregate.
+    bound a sketch would allow; the threshold needs the total N, a single
+    number summed from the per-recipient counts.
     """
     t = once(traces.filter(F.col("to_address").isNotNull()).select("tx_hash", "trace_address", "to_address"),
              TRACE_KEY)
     counts = t.groupBy(F.col("to_address").alias("recipient")).agg(F.count(F.lit(1)).alias("c"))
-    total = t.agg(F.count(F.lit(1)).alias("n"))
-    return counts.crossJoin(F.broadcast(total)).filter(F.col("c") >= F.lit(share) * F.col("n")).select(
+    n = counts.agg(F.sum("c")).first()[0] or 0
+    return counts.filter(F.col("c") >= F.lit(share * n)).select(
         "recipient", F.col("c").cast("double").alias("est_count"),
-        (F.col("c") / F.col("n")).alias("share"))
+        (F.col("c") / F.lit(n)).alias("share"))
 
 
 def gas_price_daily_stats(tx: DataFrame) -> DataFrame:

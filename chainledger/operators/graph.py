@@ -83,28 +83,33 @@ def funding_clusters(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank
 
-def pagerank(edges: DataFrame, damping: float = 0.85, tol: float = 1e-7, max_iter: int = 200,
-             check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-7,
+             max_iter: int = 200, check_every: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph ``(src, dst, w)``; dangling mass is spread evenly.
 
+    ``extra_nodes`` (column ``node``) adds nodes that have no edges at all.
     Power iteration: each step is one join of the rank vector with the edge
-    list on ``src`` and one aggregation by ``dst``.
+    list on ``src`` and one aggregation by ``dst``.  The dangling mass of a
+    step is a single number, computed by a global sum and applied as a literal.
     """
-    nodes = _cut(edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-                 .distinct())
+    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
+    if extra_nodes is not None:
+        ends = ends.unionByName(extra_nodes.select("node"))
+    nodes = _cut(ends.distinct())
     n = nodes.count()
-    out = edges.groupBy("src").agg(F.sum("w").alias("out_w"))
+    if n == 0:
+        return nodes.withColumn("rank", F.lit(None).cast("double"))
+    out = edges.groupBy("src").agg(F.sum("w").alias("out_w")).filter(F.col("out_w") > 0)
     links = _cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    has_out = out.select(F.col("src").alias("node"), F.lit(True).alias("has_out"))
+    has_out = out.select(F.col("src").alias("node"))
     rank = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
     for i in range(1, max_iter + 1):
-        dangling = rank.join(has_out, "node", "left").filter(F.col("has_out").isNull()).agg(
-            F.coalesce(F.sum("rank"), F.lit(0.0)).alias("d"))
+        dangling = rank.join(has_out, "node", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
         contrib = rank.join(links, rank["node"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("c"))
-        new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").crossJoin(dangling).select(
-            "node", (F.lit(base) + F.lit(damping) * (F.coalesce(F.col("c"), F.lit(0.0)) + F.col("d") / n))
+        new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
+            "node", (F.lit(base + damping * dangling / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)))
             .alias("rank"))
         new = _cut(new)
         if i % check_every == 0:
@@ -124,14 +129,9 @@ def wallet_pagerank(tx: DataFrame) -> DataFrame:
     edges = t.filter(F.col("to_address").isNotNull()).groupBy(
         F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(
         F.count(F.lit(1)).cast("double").alias("w"))
-    isolated = t.filter(F.col("to_address").isNull()).select(F.col("from_address").alias("node")).distinct()
-    linked = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    only_isolated = isolated.join(linked, "node", "left_anti")
-    # Senders of contract creations alone are nodes without edges: give them a
-    # zero-weight self edge so they join the node set but carry no weight.
-    with_nodes = edges.unionByName(only_isolated.select(
-        F.col("node").alias("src"), F.col("node").alias("dst"), F.lit(0.0).alias("w")))
-    return pagerank(with_nodes).select(F.col("node").alias("address"), "rank")
+    # Senders of contract creations only (no recipient) are nodes without edges.
+    isolated = t.filter(F.col("to_address").isNull()).select(F.col("from_address").alias("node"))
+    return pagerank(edges, isolated).select(F.col("node").alias("address"), "rank")
 
 
 # ------------------------------------------------------------- bounded reach

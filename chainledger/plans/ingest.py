@@ -163,11 +163,12 @@ def block_gap_report(blocks: DataFrame) -> DataFrame:
     landed = blocks.select(hex_to_long(F.col("number")).alias("n")).distinct()
     nxt = landed.select((F.col("n") + 1).alias("n"))
     prv = landed.select((F.col("n") - 1).alias("n"))
-    hi = landed.agg(F.max("n").alias("hi"))
-    lo = landed.agg(F.min("n").alias("lo"))
-    starts = nxt.join(landed, "n", "left_anti").crossJoin(hi).filter(F.col("n") <= F.col("hi")).select(
+    lo, hi = landed.agg(F.min("n"), F.max("n")).first()
+    if lo is None:
+        lo, hi = 0, -1
+    starts = nxt.join(landed, "n", "left_anti").filter(F.col("n") <= F.lit(hi)).select(
         F.col("n").alias("first_missing"))
-    ends = prv.join(landed, "n", "left_anti").crossJoin(lo).filter(F.col("n") >= F.col("lo")).select(
+    ends = prv.join(landed, "n", "left_anti").filter(F.col("n") >= F.lit(lo)).select(
         F.col("n").alias("last_missing"))
     s = global_row_number(starts, [F.col("first_missing").asc()], "k")
     e = global_row_number(ends, [F.col("last_missing").asc()], "k")
