@@ -22,8 +22,17 @@ def lowered(df: DataFrame) -> DataFrame:
 
 
 def once(df: DataFrame, key: list[str]) -> DataFrame:
-    """Collapse rows that repeat their key; by the tables' promise such rows are copies."""
-    return df.dropDuplicates(key)
+    """Collapse rows that repeat their key; by the tables' promise such rows are copies.
+
+    Because repeats are whole copies, a distinct over the projected columns
+    (which include the key) keeps exactly one row per key.  It runs as a
+    hash aggregate with a map-side combine, whereas keeping the first row per
+    key needs a sort-based aggregate over string buffers.
+    """
+    missing = [k for k in key if k not in df.columns]
+    if missing:
+        raise ValueError(f"key columns {missing} are not among {df.columns}")
+    return df.distinct()
 
 
 def sent_to_contracts(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
