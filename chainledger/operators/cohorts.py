@@ -10,6 +10,7 @@ from chainledger.functions.amounts import month_offset, native, round_half_away,
 from chainledger.functions.ranking import global_row_number
 from chainledger.functions.rosters import ordered_roster, roster_entry
 from chainledger.operators.common import SQL_INTERACTIONS, interactions, sql_native, sql_round
+from chainledger.session import cut_lineage
 
 
 def first_seen(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
@@ -202,28 +203,35 @@ def active_wallets_rolling(tx: DataFrame, cfg: PlatformConfig, windows=(7, 30))
     the w days ending at D.  Each wallet-day d covers [d, min(d+w-1, next-1)],
     intervals that never overlap for one wallet, so each becomes a +1/-1 pair
     of events and the window count is a running sum over the calendar: no
-    distinct count and no per-day fan-out.
+    distinct count and no per-day fan-out.  All events of a wallet-day come
+    from one ``explode``, so the transactions are scanned once; the per-day
+    event totals are a small, calendar-sized table.
     """
     wd = interactions(tx, cfg).select("user_address", utc_day(F.col("block_time")).alias("day")).distinct()
     wd = wd.withColumn("d", F.to_date("day"))
     nxt = F.lead("d").over(Window.partitionBy("user_address").orderBy("d"))
     wd = wd.withColumn("next", nxt)
-    dau = wd.groupBy("d").agg(F.count(F.lit(1)).alias("dau"))
-    events = []
+
+    def event(w, at, delta):
+        return F.struct(F.lit(w).alias("w"), at.alias("at"), F.lit(delta).alias("delta"))
+
+    # Window 0 marks the active day itself: its total is the day's distinct wallets.
+    events = [event(0, F.col("d"), 1)]
     for w in windows:
         end = F.date_add(F.col("d"), w)  # first day no longer covered by this activity
         stop = F.when(F.col("next").isNull(), end).otherwise(F.least(end, F.col("next")))
-        events.append(wd.select(F.lit(w).alias("w"), F.col("d").alias("at"), F.lit(1).alias("delta")))
-        events.append(wd.select(F.lit(w).alias("w"), stop.alias("at"), F.lit(-1).alias("delta")))
-    ev = events[0]
-    for e in events[1:]:
-        ev = ev.unionByName(e)
-    deltas = ev.groupBy("at").pivot("w", list(windows)).agg(F.sum("delta")).fillna(0)
-    span = wd.agg(F.min("d").alias("lo"), F.max("d").alias("hi"))
-    cal = span.select(F.explode(F.sequence("lo", "hi")).alias("d"))
+        events += [event(w, F.col("d"), 1), event(w, stop, -1)]
+    ev = wd.select(F.explode(F.array(*events)).alias("e")).select("e.*")
+    keys = [0, *windows]
+    deltas = cut_lineage(ev.groupBy("at").pivot("w", keys).agg(F.sum("delta")).fillna(0, [str(k) for k in keys]))
+    lo, hi = deltas.filter(F.col("0") > 0).agg(F.min("at"), F.max("at")).first()
+    spark = tx.sparkSession
+    if lo is None:
+        return spark.createDataFrame([], "day timestamp, dau bigint, wau bigint, mau bigint")
+    cal = spark.range(1).select(F.explode(F.sequence(F.lit(lo), F.lit(hi))).alias("d"))
     running = Window.orderBy("d").rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    out = cal.join(dau, "d", "left").join(deltas.withColumnRenamed("at", "d"), "d", "left")
-    cols = [F.coalesce(F.col("dau"), F.lit(0)).cast("long").alias("dau")]
+    out = cal.join(deltas.withColumnRenamed("at", "d"), "d", "left")
+    cols = [F.coalesce(F.col("0"), F.lit(0)).cast("long").alias("dau")]
     names = {7: "wau", 30: "mau"}
     for w in windows:
         cols.append(F.sum(F.coalesce(F.col(str(w)), F.lit(0))).over(running).cast("long").alias(names.get(w, f"w{w}")))

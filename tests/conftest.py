@@ -60,7 +60,8 @@ def sf1() -> str:
 
 
 def odd_dir() -> str | None:
-    path = os.path.join(os.path.dirname(data_root()), "odd")
+    """The small copy of the tables with NULLs, repeated rows and repeated keys, if present."""
+    path = os.path.join(data_root(), "odd")
     return path if os.path.isdir(path) else None
 
 
