@@ -140,20 +140,25 @@ def holding_flows(traces: DataFrame, transfers: DataFrame, holdings: DataFrame)
              .select("tx_hash", "trace_address", "from_address", "to_address", "value_raw"), TRACE_KEY)
     x = once(transfers.filter(touch).select("tx_hash", "evt_index", "contract_address", "from_address",
                                             "to_address", "amount_raw"), TRANSFER_KEY)
-    events = [
-        t.join(F.broadcast(native_h.select("token", F.col("inflow_wallet").alias("to_address"))), "to_address")
-        .select("token", F.lit(1).alias("dir"), F.col("value_raw").alias("amount")),
-        t.join(F.broadcast(native_h.select("token", F.col("outflow_wallet").alias("from_address"))), "from_address")
-        .select("token", F.lit(-1).alias("dir"), F.col("value_raw").alias("amount")),
-        x.join(F.broadcast(token_h.select("token", "contract_address", F.col("inflow_wallet").alias("to_address"))),
-               ["contract_address", "to_address"])
-        .select("token", F.lit(1).alias("dir"), F.col("amount_raw").alias("amount")),
-        x.join(F.broadcast(token_h.select("token", "contract_address",
-                                          F.col("outflow_wallet").alias("from_address"))),
-               ["contract_address", "from_address"])
-        .select("token", F.lit(-1).alias("dir"), F.col("amount_raw").alias("amount")),
-    ]
-    ev = events[0].unionByName(events[1]).unionByName(events[2]).unionByName(events[3])
+    # Each row can play two roles: received by its to_address, sent by its
+    # from_address.  Both roles come from one explode, and one join with the
+    # holdings' (wallet, direction) roles keeps the ones that matter, so each
+    # table is scanned once.
+    roles = F.array(
+        F.struct(F.col("to_address").alias("wallet"), F.lit(1).alias("dir")),
+        F.struct(F.col("from_address").alias("wallet"), F.lit(-1).alias("dir")),
+    )
+
+    def role_table(h: DataFrame, *extra: str) -> DataFrame:
+        return h.select("token", *extra, F.col("inflow_wallet").alias("wallet"), F.lit(1).alias("dir")).unionByName(
+            h.select("token", *extra, F.col("outflow_wallet").alias("wallet"), F.lit(-1).alias("dir")))
+
+    native_ev = t.select(F.explode(roles).alias("r"), F.col("value_raw").alias("amount")).select("r.*", "amount")
+    token_ev = x.select("contract_address", F.explode(roles).alias("r"), F.col("amount_raw").alias("amount")).select(
+        "contract_address", "r.*", "amount")
+    ev = native_ev.join(F.broadcast(role_table(native_h)), ["wallet", "dir"]).select("token", "dir", "amount") \
+        .unionByName(token_ev.join(F.broadcast(role_table(token_h, "contract_address")),
+                                   ["contract_address", "wallet", "dir"]).select("token", "dir", "amount"))
     sums = ev.groupBy("token").agg(
         F.sum(F.when(F.col("dir") == 1, F.col("amount"))).alias("received_raw"),
         F.sum(F.when(F.col("dir") == -1, F.col("amount"))).alias("sent_raw"),
