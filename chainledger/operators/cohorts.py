@@ -21,29 +21,39 @@ def first_seen(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
     )
 
 
-def labels_from(inter: DataFrame) -> DataFrame:
+def wallet_days(inter: DataFrame) -> DataFrame:
+    """One row per wallet and active day: transactions that day and the day's first time.
+
+    Every cohort job is built from this table.  It is materialised once in the
+    shared checkpoint folder, so the labels, the daily mix and the monthly
+    cohorts all read it instead of each scanning and de-duplicating the
+    transactions again.
+    """
+    return cut_lineage(inter.groupBy("user_address", utc_day(F.col("block_time")).alias("day")).agg(
+        F.count(F.lit(1)).alias("n"), F.min("block_time").alias("first_time")))
+
+
+def labels_from(wd: DataFrame) -> DataFrame:
     """``Wallet_n`` numbers by first interaction time (ties by address) and lifetime counts."""
-    per_wallet = inter.groupBy("user_address").agg(
-        F.min("block_time").alias("first_time"), F.count(F.lit(1)).alias("total_interactions"))
+    per_wallet = wd.groupBy("user_address").agg(
+        F.min("first_time").alias("first_time"), F.sum("n").cast("long").alias("total_interactions"))
     numbered = global_row_number(per_wallet, [F.col("first_time").asc(), F.col("user_address").asc()],
                                  "wallet_number")
     return numbered.withColumn("wallet_id", F.concat(F.lit("Wallet_"), F.col("wallet_number").cast("string")))
 
 
 def wallet_labels(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
-    return labels_from(interactions(tx, cfg)).select(
+    return labels_from(wallet_days(interactions(tx, cfg))).select(
         "user_address", "wallet_number", "wallet_id", "total_interactions")
 
 
-def activity_by_month(inter: DataFrame) -> DataFrame:
+def activity_by_month(wd: DataFrame) -> DataFrame:
     """Per wallet and month: cohort month, calendar-month offset, distinct days and hashes.
 
-    Reduced to wallet-day rows first; the cohort is the wallet's earliest
-    month, found with a window over its few month rows (no join).
+    Built from wallet-day rows; the cohort is the wallet's earliest month,
+    found with a window over its few month rows (no join).
     """
-    days = inter.groupBy("user_address", utc_day(F.col("block_time")).alias("day")).agg(
-        F.count(F.lit(1)).alias("n"))
-    months = days.groupBy("user_address", utc_month(F.col("day")).alias("activity_month")).agg(
+    months = wd.groupBy("user_address", utc_month(F.col("day")).alias("activity_month")).agg(
         F.count(F.lit(1)).alias("days_active"), F.sum("n").cast("long").alias("transactions"))
     cohort = F.min("activity_month").over(Window.partitionBy("user_address"))
     return months.withColumn("cohort_month", cohort).withColumn(
@@ -51,12 +61,12 @@ def activity_by_month(inter: DataFrame) -> DataFrame:
 
 
 def cohort_activity(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
-    return activity_by_month(interactions(tx, cfg)).select(
+    return activity_by_month(wallet_days(interactions(tx, cfg))).select(
         "user_address", "activity_month", "cohort_month", "months_since_join", "days_active", "transactions")
 
 
-def retention_from(inter: DataFrame, labels: DataFrame, max_offset: int) -> DataFrame:
-    monthly = activity_by_month(inter).filter(F.col("months_since_join").between(0, max_offset))
+def retention_from(wd: DataFrame, labels: DataFrame, max_offset: int) -> DataFrame:
+    monthly = activity_by_month(wd).filter(F.col("months_since_join").between(0, max_offset))
     stats = monthly.groupBy("cohort_month", "months_since_join").agg(
         F.count(F.lit(1)).alias("active_wallets"),
         F.avg("days_active").alias("avg_days_active"),
@@ -70,13 +80,13 @@ def retention_from(inter: DataFrame, labels: DataFrame, max_offset: int) -> Data
 
 def cohort_retention(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
     """Per cohort and month offset 0..max: active wallets, mean days and transactions, roster."""
-    inter = interactions(tx, cfg)
-    return retention_from(inter, labels_from(inter), cfg.max_month_offset).select(
+    wd = wallet_days(interactions(tx, cfg))
+    return retention_from(wd, labels_from(wd), cfg.max_month_offset).select(
         "cohort_month", "months_since_join", "active_wallets", "avg_days_active", "avg_transactions", "roster")
 
 
-def daily_users_from(inter: DataFrame, labels: DataFrame) -> DataFrame:
-    days = inter.select("user_address", utc_day(F.col("block_time")).alias("day")).distinct()
+def daily_users_from(wd: DataFrame, labels: DataFrame) -> DataFrame:
+    days = wd.select("user_address", "day")
     return days.join(labels, "user_address").select(
         "day", "user_address",
         F.when(F.col("day") == utc_day(F.col("first_time")), F.lit("New")).otherwise(F.lit("Returning"))
@@ -87,8 +97,8 @@ def daily_users_from(inter: DataFrame, labels: DataFrame) -> DataFrame:
 
 def classify_daily_users(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
     """One row per wallet and active day: New on its first day, else Returning."""
-    inter = interactions(tx, cfg)
-    return daily_users_from(inter, labels_from(inter)).drop("wallet_number")
+    wd = wallet_days(interactions(tx, cfg))
+    return daily_users_from(wd, labels_from(wd)).drop("wallet_number")
 
 
 def user_mix_from(daily_users: DataFrame) -> DataFrame:
@@ -103,8 +113,8 @@ def user_mix_from(daily_users: DataFrame) -> DataFrame:
 
 def daily_user_mix(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
     """Per day: new, returning and total wallets, returning share and running wallet total."""
-    inter = interactions(tx, cfg)
-    mix = user_mix_from(daily_users_from(inter, labels_from(inter)))
+    wd = wallet_days(interactions(tx, cfg))
+    mix = user_mix_from(daily_users_from(wd, labels_from(wd)))
     return mix.select(
         "day", "new_users", "returning_users", "total_users",
         (F.lit(100.0) * F.col("returning_users") / F.col("total_users")).alias("returning_user_percentage"),
@@ -114,8 +124,8 @@ def daily_user_mix(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
 
 def daily_wallet_rosters(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
     """Per day: ordered text lists of new and returning wallets with lifetime counts."""
-    inter = interactions(tx, cfg)
-    users = daily_users_from(inter, labels_from(inter))
+    wd = wallet_days(interactions(tx, cfg))
+    users = daily_users_from(wd, labels_from(wd))
     entry = roster_entry(F.col("wallet_id"), F.col("total_interactions"))
     new = ordered_roster(users.filter(F.col("user_type") == "New"), ["day"], F.col("wallet_number"), entry,
                          "new_wallets")
@@ -135,10 +145,10 @@ def retention_report(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
     grain and cohort-offset grain) by the time they meet, but rosters grow
     with the wallet count, so the join is left to the planner, not broadcast.
     """
-    inter = interactions(tx, cfg)
-    labels = labels_from(inter)
-    mix = user_mix_from(daily_users_from(inter, labels))
-    cohorts = retention_from(inter, labels, cfg.max_month_offset)
+    wd = wallet_days(interactions(tx, cfg))
+    labels = labels_from(wd)
+    mix = user_mix_from(daily_users_from(wd, labels))
+    cohorts = retention_from(wd, labels, cfg.max_month_offset)
     joined = mix.join(cohorts, utc_month(mix["day"]) == cohorts["cohort_month"], "left")
     return joined.select(
         "day", "new_users", "returning_users", "total_users",
