@@ -10,6 +10,7 @@ from chainledger.functions.amounts import native, round_half_away, utc_day, utc_
 from chainledger.functions.ranking import global_row_number
 from chainledger.operators.common import SQL_INTERACTIONS, TX_KEY, interactions, once, sql_native, sql_round
 from chainledger.operators.prices import hourly_symbol_price
+from chainledger.session import cut_lineage
 
 ACTIVITY_COLUMNS = ["user_address", "total_transactions", "active_days", "contracts_interacted",
                     "total_native_sent", "first_interaction", "latest_interaction"]
@@ -88,6 +89,33 @@ def contract_pivot(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
         "user_address", "contract_1_transactions", "contract_2_transactions")
 
 
+def volume_ranks_of(summary: DataFrame, chosen: list) -> DataFrame:
+    """Volume rank among all wallets (sent desc, address asc) of a few chosen wallets.
+
+    Instead of sorting every wallet, each wallet is placed by how many of the
+    chosen wallets (sorted in volume order) are at or ahead of it; those
+    positions are counted with one aggregation of at most ``len(chosen) + 1``
+    groups, and a chosen wallet's rank is one plus the wallets placed before
+    it.  ``chosen`` is bounded by the report size, never by the data.
+    """
+    spark = summary.sparkSession
+    keyed = sorted(((-1 if r["sent_raw"] is None else int(r["sent_raw"]), r["user_address"]) for r in chosen),
+                   key=lambda k: (-k[0], k[1]))
+    if not keyed:
+        return spark.createDataFrame([], "user_address string, volume_rank long")
+    thresholds = F.array(*[F.struct(F.lit(str(v)).cast("decimal(38,0)").alias("s"), F.lit(a).alias("a"))
+                           for v, a in keyed])
+    ws = F.coalesce(F.col("sent_raw").cast("decimal(38,0)"), F.lit(-1).cast("decimal(38,0)"))
+    wa = F.col("user_address")
+    at_or_ahead = F.size(F.filter(thresholds, lambda t: (t["s"] > ws) | ((t["s"] == ws) & (t["a"] <= wa))))
+    counts = dict(summary.groupBy(at_or_ahead.alias("k")).count().collect())
+    rows, before = [], 0
+    for i, (_, address) in enumerate(keyed, start=1):
+        before += counts.get(i - 1, 0)
+        rows.append((address, before + 1))
+    return spark.createDataFrame(rows, "user_address string, volume_rank long")
+
+
 def user_leaderboard(tx: DataFrame, prices: DataFrame, cfg: PlatformConfig, top_n: int | None = None) -> DataFrame:
     """The ``top_n`` wallets by successful contract transactions.
 
@@ -97,16 +125,17 @@ def user_leaderboard(tx: DataFrame, prices: DataFrame, cfg: PlatformConfig, top_
     hour (NULL when that hour has no tick).
     """
     n = cfg.top_n if top_n is None else top_n
-    summary = wallet_summary(interactions(tx, cfg), cfg)
+    # Per-wallet rows are read three times (top-k, volume ranks, output), so
+    # they are materialised once instead of re-scanning the transactions.
+    summary = cut_lineage(wallet_summary(interactions(tx, cfg), cfg))
     # Distributed top-k (TakeOrderedAndProject), then positions among n rows.
     top = summary.orderBy(F.col("total_transactions").desc(), F.col("user_address").asc()).limit(n)
     top = top.withColumn("tx_rank", F.row_number().over(
         Window.orderBy(F.col("total_transactions").desc(), F.col("user_address").asc())).cast("long"))
-    volume = global_row_number(summary.select("user_address", "sent_raw"),
-                               [F.col("sent_raw").desc(), F.col("user_address").asc()], "volume_rank")
+    volume = volume_ranks_of(summary, top.select("user_address", "sent_raw").collect())
     hour_price = hourly_symbol_price(prices, cfg.native_symbol)
     top = (
-        top.join(volume.select("user_address", "volume_rank"), "user_address")
+        top.join(F.broadcast(volume), "user_address")
         .withColumn("hour", utc_hour(F.col("latest_interaction")))
         .join(hour_price, "hour", "left")
     )
