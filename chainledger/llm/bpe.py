@@ -35,6 +35,20 @@ WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d|\p{L}+|\p{N}|[^\s\p{L}\p{N}]+|["
 SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
+@cache
+def _byte_letters() -> dict[int, str]:
+    """The letter that byte-level vocabularies write for each byte: itself if it is printable, else the next from U+0100."""
+    printable = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
+    others = (b for b in range(256) if b not in set(printable))
+    return {b: chr(b) for b in printable} | {b: chr(256 + k) for k, b in enumerate(others)}
+
+
+def word_ids(tokenizer: Tokenizer, word: str) -> list[int]:
+    """Ids of a word that the vocabulary neither normalises nor splits further."""
+    letters = word.encode().decode("latin-1").translate(_byte_letters())
+    return [token.id for token in tokenizer.model.tokenize(letters)]
+
+
 def _is_space(char: str) -> bool:
     return char.isspace() and char not in CONTROLS
 
@@ -47,23 +61,23 @@ class TreeEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf = leaf
-        self.words = Memo(self._word, 600_000)
-        self.runs = Memo(self._run, 300_000)
+        self.words = Memo(lambda word: self._packed(word_ids(self.tokenizer, word)), 800_000)
+        self.runs = Memo(self._run, 500_000)
 
     # A run's encoding is (number of tokens, ids as text, decoded text).
 
     def _packed(self, ids: list[int]) -> tuple[int, str, str]:
         return len(ids), " ".join(map(str, ids)), self.tokenizer.decode(ids, skip_special_tokens=False)
 
-    def _word(self, word: str) -> tuple[int, str, str]:
-        return self._packed(self.tokenizer.encode(word, add_special_tokens=False).ids)
+    def _whole(self, run: str) -> tuple[int, str, str]:
+        return self._packed(self.tokenizer.encode(run, add_special_tokens=False).ids)
 
     def _run(self, run: str) -> tuple[int, str, str]:
         """Encode characters without white space between them."""
         if len(run) > self.leaf:
             return self._packed([t[0] for t in self.tokens(run)])
         if not run.isascii() and ("Σ" in run or not unicodedata.is_normalized("NFC", run)) or "<|" in run or any(c in run for c in CONTROLS):
-            return self._word(run)
+            return self._whole(run)
         parts = [p for p in map(self.words.__getitem__, WORD.findall(run.lower())) if p[0]]
         return sum(p[0] for p in parts), " ".join(p[1] for p in parts), " ".join(p[2] for p in parts)
 

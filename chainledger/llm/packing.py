@@ -11,18 +11,20 @@ its length.
 from __future__ import annotations
 
 import os
+import re
+import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from functools import cache
 
-import numpy as np
 import regex
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
 from chainledger.llm.batches import Memo, map_columns
+from chainledger.llm.bpe import word_ids
 from chainledger.session import cut_lineage
 
 CAPACITY = 2048
@@ -32,7 +34,7 @@ SALTS = 64
 
 SPACE, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
 #: White space and the characters after it: no token spans two of these.
-UNIT = regex.compile(rf"{SPACE}*{SOLID}+|{SPACE}+")
+UNIT = re.compile(rf"{SPACE}*{SOLID}+|{SPACE}+")
 #: How the vocabulary splits a text before merging bytes.
 WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
 
@@ -44,19 +46,27 @@ class ByteEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = Memo(self._word, 600_000)
-        self.units = Memo(self._unit, 300_000)
+        self.words = Memo(lambda word: self._bytes(word_ids(self.tokenizer, word)), 1_200_000)
+        self.units = Memo(self._spaced, 1_000_000)
 
-    def _word(self, word: str) -> bytes:
-        return np.array(self.tokenizer.encode(word, add_special_tokens=False).ids, "<u4").tobytes()
+    def _bytes(self, ids: list[int]) -> bytes:
+        return struct.pack(f"<{len(ids)}I", *ids)
 
     def _unit(self, unit: str) -> bytes:
         if "<|" in unit or any(c in unit for c in "\x1c\x1d\x1e\x1f"):
-            return self._word(unit)
+            return self._bytes(self.tokenizer.encode(unit, add_special_tokens=False).ids)
         return b"".join(map(self.words.__getitem__, WORD.findall(unit)))
 
+    def _spaced(self, part: str) -> bytes | None:
+        """A part between two spaces, with the space before it; None where more white space touches a space."""
+        return None if not part or part[0].isspace() or part[-1].isspace() else self._unit(" " + part)
+
     def text(self, text: str) -> bytes:
-        return b"".join(map(self.units.__getitem__, UNIT.findall(text)))
+        first, *parts = text.split(" ")
+        ids = list(map(self.units.__getitem__, parts))
+        if None in ids or first[-1:].isspace():
+            return b"".join(map(self._unit, UNIT.findall(text)))
+        return self._unit(first) + b"".join(ids)
 
 
 @cache
