@@ -10,6 +10,8 @@ from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
+from chainledger.session import fresh_dir
+
 
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``fn(batch) -> {name: values}`` to each Arrow batch of ``df``; it may return any number of rows.
@@ -45,10 +47,20 @@ def salted_join(rows: DataFrame, small: DataFrame, on: str, spread_by: str, salt
     return left.join(right, [on, "_salt"], "left").drop("_salt")
 
 
+def stored(df: DataFrame, name: str) -> DataFrame:
+    """``df`` written to the shared work folder and read back, so that the planner knows its true size.
+
+    A join with it broadcasts it only below ``spark.sql.autoBroadcastJoinThreshold``.
+    """
+    path = fresh_dir(df.sparkSession, name)
+    df.write.parquet(path)
+    return df.sparkSession.read.parquet(path)
+
+
 class Memo(dict):
-    """Remembers ``fn(key)``; ``trim`` empties it once it holds more than ``limit`` keys."""
+    """Remembers ``fn(key)``, up to about ``limit`` keys; see ``running``."""
 
-    def __init__(self, fn: Callable, limit: int = 400_000):
+    def __init__(self, fn: Callable, limit: int = 300_000):
         super().__init__()
         self.fn, self.limit = fn, limit
 
@@ -56,6 +68,19 @@ class Memo(dict):
         value = self[key] = self.fn(key)
         return value
 
-    def trim(self) -> None:
-        if len(self) > self.limit:
-            self.clear()
+
+_running: list[Memo] = []
+
+
+def running(*memos: Memo) -> None:
+    """Called for each batch with the memos of an operator: empties full ones, and those of other operators.
+
+    One Python process serves several operators in turn, so only the one at work may hold much memory.
+    """
+    if [id(m) for m in _running] != [id(m) for m in memos]:
+        for memo in _running:
+            memo.clear()
+        _running[:] = memos
+    for memo in memos:
+        if len(memo) > memo.limit:
+            memo.clear()

@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainledger.llm.batches import Memo, map_columns
+from chainledger.llm.batches import Memo, map_columns, running
 
 #: Characters in a leaf of the tree.
 LEAF = 2048
@@ -61,8 +61,8 @@ class TreeEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf = leaf
-        self.words = Memo(lambda word: self._packed(word_ids(self.tokenizer, word)), 800_000)
-        self.runs = Memo(self._run, 500_000)
+        self.words = Memo(lambda word: self._packed(word_ids(self.tokenizer, word)), 700_000)
+        self.runs = Memo(self._run, 400_000)
 
     # A run's encoding is (number of tokens, ids as text, decoded text).
 
@@ -152,8 +152,7 @@ def encode_documents(documents: DataFrame, vocabulary: str) -> DataFrame:
     """
     def digests(ids: list, texts: list) -> dict:
         e = encoder(vocabulary)
-        e.words.trim()
-        e.runs.trim()
+        running(e.words, e.runs)
         out = {"doc_id": ids, "n_tokens": [], "ids_sha256": [], "decoded_sha256": []}
         for text in texts:
             runs = [r for r in e.text(text or "") if r[0]]

@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainledger.llm.batches import Memo, map_columns, salted_join
+from chainledger.llm.batches import Memo, map_columns, running, salted_join, stored
 from chainledger.operators.graph import connected_components
 from chainledger.session import cut_lineage
 
@@ -106,10 +106,10 @@ def similarity(a: np.ndarray, b: np.ndarray) -> float:
 
 
 def _sketched(documents: DataFrame) -> DataFrame:
-    memo = Memo(_word, 500_000)
+    memo = Memo(_word)
 
     def run(ids: list, texts: list) -> dict:
-        memo.trim()
+        running(memo)
         out: dict = {"doc_id": ids, "same": [], "shingles": [], "bands": []}
         for text in texts:
             hashes = words(text or "", memo)
@@ -123,25 +123,25 @@ def _sketched(documents: DataFrame) -> DataFrame:
                        "doc_id long, same string, shingles int, bands array<long>")
 
 
-def _aligned(pairs: DataFrame, documents: DataFrame) -> DataFrame:
-    """Pairs ``(u, v)`` whose texts are similar enough."""
-    memo = Memo(_word, 300_000)
+def _shingled(documents: DataFrame) -> DataFrame:
+    """``(doc_id, keys)``: the shingles of each document, four bytes each."""
+    memo = Memo(_word)
+
+    def run(ids: list, texts: list) -> dict:
+        running(memo)
+        return {"doc_id": ids, "keys": [shingles(words(t or "", memo)).astype(np.uint32).tobytes() for t in texts]}
+
+    return map_columns(documents, run, "doc_id long, keys binary")
 
+
+def _aligned(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
+    """Pairs ``(u, v)`` whose texts are similar enough."""
     def run(us: list, vs: list, a: list, b: list) -> dict:
-        memo.trim()
-        known = Memo(lambda text: shingles(words(text or "", memo)), 64)
-        out: dict = {"u": [], "v": []}
-        for u, v, x, y in zip(us, vs, a, b):
-            known.trim()
-            if similarity(known[x], known[y]) >= SIMILARITY:
-                out["u"].append(u)
-                out["v"].append(v)
-        return out
+        alike = [similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= SIMILARITY for x, y in zip(a, b)]
+        return {"u": [u for u, yes in zip(us, alike) if yes], "v": [v for v, yes in zip(vs, alike) if yes]}
 
-    texts = documents.select(F.col("doc_id").cast("long").alias("u"), F.col("text").alias("a"))
-    left = pairs.join(texts, "u")
-    both = left.join(texts.toDF("v", "b"), "v").select("u", "v", "a", "b")
-    return map_columns(both, run, "u long, v long")
+    return map_columns(pairs.join(shingled.toDF("u", "a"), "u").join(shingled.toDF("v", "b"), "v").select("u", "v", "a", "b"),
+                       run, "u long, v long")
 
 
 def classes(documents: DataFrame) -> DataFrame:
@@ -161,9 +161,11 @@ def classes(documents: DataFrame) -> DataFrame:
         F.xxhash64("band", "key").alias("bucket"), "doc_id", "shingles")
     crowded = posted.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     posted = cut_lineage(posted.join(crowded.select("bucket"), "bucket", "left_semi"))
+    met = stored(posted.select("doc_id").distinct(), "met")
+    shingled = stored(_shingled(documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")), "shingles")
 
     links = tested = None
-    parts = posted.select("doc_id").distinct().withColumn("component", F.col("doc_id"))
+    parts = met.withColumn("component", F.col("doc_id"))
     for turn in count():
         # Every text of a bucket is compared with one that leads it in this turn, unless they are joined already.
         members = posted.join(parts, "doc_id")
@@ -174,13 +176,13 @@ def classes(documents: DataFrame) -> DataFrame:
             (F.col("component") != F.col("lead.component"))
             & (F.least("shingles", "lead.shingles") >= SIMILARITY * F.greatest("shingles", "lead.shingles"))).select(
             F.least("doc_id", "lead.doc_id").alias("u"), F.greatest("doc_id", "lead.doc_id").alias("v")).distinct()
-        pairs = cut_lineage(pairs if tested is None else pairs.join(tested, ["u", "v"], "left_anti"))
+        pairs = stored(pairs if tested is None else pairs.join(tested, ["u", "v"], "left_anti"), "pairs")
         tested = pairs if tested is None else tested.unionByName(pairs)
-        new = cut_lineage(_aligned(pairs, documents))
+        new = cut_lineage(_aligned(pairs, shingled))
         found = new.count()
         links = new if links is None else links.unionByName(new)
         if found:
-            parts = cut_lineage(connected_components(links, posted.select(F.col("doc_id").alias("node")).distinct())
+            parts = cut_lineage(connected_components(links, met.select(F.col("doc_id").alias("node")))
                                 .withColumnRenamed("node", "doc_id"))
         elif turn:
             break

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainledger.llm.batches import Memo, map_columns
+from chainledger.llm.batches import Memo, map_columns, running
 from chainledger.llm.bpe import word_ids
 from chainledger.session import cut_lineage
 
@@ -46,8 +46,8 @@ class ByteEncoder:
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = Memo(lambda word: self._bytes(word_ids(self.tokenizer, word)), 1_200_000)
-        self.units = Memo(self._spaced, 1_000_000)
+        self.words = Memo(lambda word: self._bytes(word_ids(self.tokenizer, word)), 1_000_000)
+        self.units = Memo(self._spaced, 800_000)
 
     def _bytes(self, ids: list[int]) -> bytes:
         return struct.pack(f"<{len(ids)}I", *ids)
@@ -85,8 +85,7 @@ def pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> D
     """
     def cut(ids: list, texts: list) -> dict:
         e = encoder(vocabulary)
-        e.words.trim()
-        e.units.trim()
+        running(e.words, e.units)
         out: dict = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32")}
         for doc_id, text in zip(ids, texts):
             tokens = e.text(text or "") + END_OF_DOCUMENT.to_bytes(4, "little")

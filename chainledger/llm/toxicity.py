@@ -21,7 +21,7 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainledger.llm.batches import Memo, bounded_sample, map_columns
+from chainledger.llm.batches import Memo, bounded_sample, map_columns, running
 from chainledger.session import cut_lineage
 
 #: Labelled rows that the lexicon and the trees are fitted on, at most twice as many.
@@ -95,8 +95,7 @@ def _features(lexicons: list[dict[str, float]]):
         if not memos:
             memos.extend(Memo(lambda raw, x=x: word(x, raw)) for x in lexicons)
         out: dict = {"doc_id": ids} | {f: [] for f in FEATURES}
-        for memo in memos:
-            memo.trim()
+        running(*memos)
         for text, book in zip(texts, books):
             words = (text or "").split()
             marked = [(k, v) for k, v in enumerate(map(memos[book].__getitem__, words)) if v]

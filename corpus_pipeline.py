@@ -13,27 +13,32 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm import jobs, language, near_duplicates, packing, private_data, toxicity
-from chainledger.session import fresh_dir
+from chainledger.llm.batches import stored
+
+
+
+def without(docs: DataFrame, rejected: DataFrame) -> DataFrame:
+    """The documents whose ``doc_id`` isn't among the rejected ones."""
+    return docs.join(stored(rejected.select("doc_id"), "rejected"), "doc_id", "left_anti").select(*docs.columns)
 
 
 def identify_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are in no language the model knows, empty ones among them."""
     rows = docs.select(F.col("doc_id").alias("id"), "text", F.lit(None).cast("string").alias("declared"), F.col("source").alias("address"))
     unknown = language.identify(rows, jobs.language_model(docs)).filter(F.col("language") == language.UNKNOWN)
-    return docs.join(unknown.select(F.col("id").alias("doc_id")), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, unknown.withColumnRenamed("id", "doc_id"))
 
 
 def drop_toxic(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents that are more likely toxic than not."""
     labels = jobs.table(spark, sf_dir, "labels").filter(~jobs.held_out())
     toxic = toxicity.score(docs, toxicity.labelled_texts(docs, labels)).filter("score >= 0.5")
-    return docs.join(toxic.select("doc_id"), "doc_id", "left_anti").select(*docs.columns)
+    return without(docs, toxic)
 
 
 def drop_near_duplicates(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep the document with the smallest id of each class of near copies."""
-    kept = near_duplicates.classes(docs).filter("doc_id = class_id").select("doc_id").distinct()
-    return docs.join(kept, "doc_id", "left_semi").select(*docs.columns)
+    return without(docs, near_duplicates.classes(docs).filter("doc_id != class_id"))
 
 
 def mask_private_data(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -59,7 +64,5 @@ def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply the stages to ``documents``, each written as Parquet and read by the next."""
     docs = jobs.table(spark, sf_dir, "documents")
     for name, stage in STAGES:
-        path = fresh_dir(spark, name)
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+        docs = stored(stage(spark, docs, sf_dir), name)
     return docs
