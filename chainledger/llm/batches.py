@@ -58,13 +58,15 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 
 
 class Memo(dict):
-    """Remembers ``fn(key)``, up to about ``limit`` keys; see ``running``."""
+    """Remembers ``fn(key)`` for up to ``limit`` keys, then starts anew; see ``running``."""
 
     def __init__(self, fn: Callable, limit: int = 300_000):
         super().__init__()
         self.fn, self.limit = fn, limit
 
     def __missing__(self, key):
+        if len(self) >= self.limit:
+            self.clear()
         value = self[key] = self.fn(key)
         return value
 
@@ -73,7 +75,7 @@ _running: list[Memo] = []
 
 
 def running(*memos: Memo) -> None:
-    """Called for each batch with the memos of an operator: empties full ones, and those of other operators.
+    """Called for each batch with the memos of an operator: empties those of other operators.
 
     One Python process serves several operators in turn, so only the one at work may hold much memory.
     """
@@ -81,6 +83,3 @@ def running(*memos: Memo) -> None:
         for memo in _running:
             memo.clear()
         _running[:] = memos
-    for memo in memos:
-        if len(memo) > memo.limit:
-            memo.clear()

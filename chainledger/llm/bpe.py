@@ -36,7 +36,7 @@ SCHEMA = "doc_id long, n_tokens long, ids_sha256 string, decoded_sha256 string"
 
 
 @cache
-def _byte_letters() -> dict[int, str]:
+def byte_letters() -> dict[int, str]:
     """The letter that byte-level vocabularies write for each byte: itself if it is printable, else the next from U+0100."""
     printable = [b for b in range(256) if 0x21 <= b <= 0x7E or 0xA1 <= b <= 0xAC or b >= 0xAE]
     others = (b for b in range(256) if b not in set(printable))
@@ -45,7 +45,7 @@ def _byte_letters() -> dict[int, str]:
 
 def word_ids(tokenizer: Tokenizer, word: str) -> list[int]:
     """Ids of a word that the vocabulary neither normalises nor splits further."""
-    letters = word.encode().decode("latin-1").translate(_byte_letters())
+    letters = word.encode().decode("latin-1").translate(byte_letters())
     return [token.id for token in tokenizer.model.tokenize(letters)]
 
 
@@ -61,8 +61,8 @@ class TreeEncoder:
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
         self.leaf = leaf
-        self.words = Memo(lambda word: self._packed(word_ids(self.tokenizer, word)), 700_000)
-        self.runs = Memo(self._run, 400_000)
+        self.words = Memo(lambda word: self._packed(word_ids(self.tokenizer, word)), 400_000)
+        self.runs = Memo(self._run, 300_000)
 
     # A run's encoding is (number of tokens, ids as text, decoded text).
 

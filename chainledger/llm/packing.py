@@ -11,20 +11,19 @@ its length.
 from __future__ import annotations
 
 import os
-import re
 import struct
 import zlib
 from bisect import bisect_left, insort
 from collections import Counter
 from functools import cache
 
-import regex
+import tiktoken
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainledger.llm.batches import Memo, map_columns, running
-from chainledger.llm.bpe import word_ids
+from chainledger.llm.batches import map_columns
+from chainledger.llm.bpe import byte_letters
 from chainledger.session import cut_lineage
 
 CAPACITY = 2048
@@ -32,41 +31,34 @@ END_OF_DOCUMENT = 0
 #: Tasks that number the pieces of one length.
 SALTS = 64
 
-SPACE, SOLID = r"[^\S\x1c-\x1f]", r"[\S\x1c-\x1f]"
-#: White space and the characters after it: no token spans two of these.
-UNIT = re.compile(rf"{SPACE}*{SOLID}+|{SPACE}+")
 #: How the vocabulary splits a text before merging bytes.
-WORD = regex.compile(r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+")
+WORD = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Runs without white space over this length go to the slower encoder, whose time grows less with their length.
+LONG_RUN = 500
 
 
 class ByteEncoder:
-    """Ids of whole texts as little-endian 32-bit numbers; remembers the units it has seen."""
+    """Ids of whole texts as little-endian 32-bit numbers.
+
+    The vocabulary's ids follow the order of its merges, so they serve as the
+    ranks of a faster encoder that gives the same ids.
+    """
 
     def __init__(self, path: str):
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.no_truncation()
         self.tokenizer.no_padding()
-        self.words = Memo(lambda word: self._bytes(word_ids(self.tokenizer, word)), 1_000_000)
-        self.units = Memo(self._spaced, 800_000)
-
-    def _bytes(self, ids: list[int]) -> bytes:
-        return struct.pack(f"<{len(ids)}I", *ids)
-
-    def _unit(self, unit: str) -> bytes:
-        if "<|" in unit or any(c in unit for c in "\x1c\x1d\x1e\x1f"):
-            return self._bytes(self.tokenizer.encode(unit, add_special_tokens=False).ids)
-        return b"".join(map(self.words.__getitem__, WORD.findall(unit)))
-
-    def _spaced(self, part: str) -> bytes | None:
-        """A part between two spaces, with the space before it; None where more white space touches a space."""
-        return None if not part or part[0].isspace() or part[-1].isspace() else self._unit(" " + part)
+        marks = {token.content: k for k, token in self.tokenizer.get_added_tokens_decoder().items()}
+        of = {letter: byte for byte, letter in byte_letters().items()}
+        ranks = {bytes(of[c] for c in token): k for token, k in self.tokenizer.get_vocab().items() if token not in marks}
+        self.fast = tiktoken.Encoding("corpus", pat_str=WORD, mergeable_ranks=ranks, special_tokens=marks)
 
     def text(self, text: str) -> bytes:
-        first, *parts = text.split(" ")
-        ids = list(map(self.units.__getitem__, parts))
-        if None in ids or first[-1:].isspace():
-            return b"".join(map(self._unit, UNIT.findall(text)))
-        return self._unit(first) + b"".join(ids)
+        if len(text) > LONG_RUN and max(map(len, text.split()), default=0) > LONG_RUN or any(c in text for c in "\x1c\x1d\x1e\x1f"):
+            ids = self.tokenizer.encode(text, add_special_tokens=False).ids
+        else:
+            ids = self.fast.encode(text, allowed_special="all")
+        return struct.pack(f"<{len(ids)}I", *ids)
 
 
 @cache
@@ -85,7 +77,6 @@ def pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> D
     """
     def cut(ids: list, texts: list) -> dict:
         e = encoder(vocabulary)
-        running(e.words, e.units)
         out: dict = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32")}
         for doc_id, text in zip(ids, texts):
             tokens = e.text(text or "") + END_OF_DOCUMENT.to_bytes(4, "little")
