@@ -3,20 +3,16 @@
 The platform is described by two small fixed tables: ``watchlist`` (contract,
 treasury and operating addresses, and which two contracts get their own
 leaderboard column) and ``holdings`` (tokens the treasury report values).
-They are configuration, not data, so they are read once on the driver - after
-checking that they really are small - and turned into literals that Catalyst
-can fold into filters.
+They are configuration, not data, so they are read once on the driver and
+turned into literals that Catalyst can fold into filters.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass, field
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame
 
-# A watchlist or holdings table larger than this is not configuration.
-MAX_CONFIG_ROWS = 10_000
-
 
 @dataclass(frozen=True)
 class Holding:
@@ -34,8 +30,8 @@ class PlatformConfig:
 
     contracts: tuple[str, ...] = ()
     pivot_contracts: tuple[str | None, str | None] = (None, None)
-    treasury_wallet: str | None = None
-    operating_wallet: str | None = None
+    treasury_wallets: tuple[str, ...] = ()
+    operating_wallets: tuple[str, ...] = ()
     platform_addresses: tuple[str, ...] = ()
     holdings: tuple[Holding, ...] = ()
     native_symbol: str = "RDG"
@@ -48,14 +44,6 @@ class PlatformConfig:
     max_month_offset: int = 3
     whale_usd: float = 5000.0
     session_gap_seconds: int = 1800
-    extra: dict = field(default_factory=dict)
-
-
-def _small_rows(df: DataFrame, what: str):
-    rows = df.limit(MAX_CONFIG_ROWS + 1).collect()
-    if len(rows) > MAX_CONFIG_ROWS:
-        raise ValueError(f"{what} has more than {MAX_CONFIG_ROWS} rows; it is not configuration")
-    return rows
 
 
 def _lower(value):
@@ -64,12 +52,12 @@ def _lower(value):
 
 def load_config(watchlist: DataFrame, holdings: DataFrame | None = None, **overrides) -> PlatformConfig:
     """Build the configuration from the watchlist and holdings tables."""
-    rows = _small_rows(watchlist.select("address", "role", "pivot_slot"), "watchlist")
+    rows = watchlist.select("address", "role", "pivot_slot").collect()
     contracts = sorted({_lower(r["address"]) for r in rows if r["role"] == "contract"})
     slots = {r["pivot_slot"]: _lower(r["address"]) for r in rows
              if r["role"] == "contract" and r["pivot_slot"] is not None}
-    treasury = [_lower(r["address"]) for r in rows if r["role"] == "treasury"]
-    operating = [_lower(r["address"]) for r in rows if r["role"] == "operating"]
+    wallets = {role: tuple(sorted({_lower(r["address"]) for r in rows if r["role"] == role}))
+               for role in ("treasury", "operating")}
     held: tuple[Holding, ...] = ()
     if holdings is not None:
         held = tuple(
@@ -81,13 +69,13 @@ def load_config(watchlist: DataFrame, holdings: DataFrame | None = None, **overr
                 outflow_wallet=_lower(r["outflow_wallet"]),
                 peg_usd=r["peg_usd"],
             )
-            for r in _small_rows(holdings, "holdings")
+            for r in holdings.collect()
         )
     cfg = PlatformConfig(
         contracts=tuple(contracts),
         pivot_contracts=(slots.get(1), slots.get(2)),
-        treasury_wallet=treasury[0] if treasury else None,
-        operating_wallet=operating[0] if operating else None,
+        treasury_wallets=wallets["treasury"],
+        operating_wallets=wallets["operating"],
         platform_addresses=tuple(sorted({_lower(r["address"]) for r in rows})),
         holdings=held,
     )

@@ -68,7 +68,7 @@ def daily_activity(spark: SparkSession, base: str) -> DataFrame:
 
 def daily_treasury_inflows(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
-    return activity.daily_inflows(led.traces, led.cfg.treasury_wallet)
+    return activity.daily_inflows(led.traces, led.cfg.treasury_wallets)
 
 
 def daily_contract_metrics(spark: SparkSession, base: str) -> DataFrame:
@@ -76,6 +76,12 @@ def daily_contract_metrics(spark: SparkSession, base: str) -> DataFrame:
     return activity.daily_contract_metrics(led.tx, led.cfg)
 
 
+def contract_gas_spend_daily(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return activity.contract_gas_spend_daily(
+        led.tx, led.raw("receipts").unionByName(led.raw("archived_receipts")), led.cfg)
+
+
 # ------------------------------------------------------------------ prices
 
 def latest_prices(spark: SparkSession, base: str) -> DataFrame:
@@ -402,7 +408,7 @@ def gas_price_daily_stats(spark: SparkSession, base: str) -> DataFrame:
 
 def bot_classifier(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
-    return models.bot_classifier(led.tx, led.raw("address_tags"), led.cfg)
+    return models.bot_classifier(led.tx, led.raw("address_tags"))
 
 
 def churn_prediction(spark: SparkSession, base: str) -> DataFrame:

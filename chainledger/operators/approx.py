@@ -13,9 +13,9 @@ from chainledger.config import PlatformConfig
 from chainledger.functions.amounts import native, scaled, utc_day, utc_month
 from chainledger.operators.common import SQL_CONTRACTS, TRACE_KEY, TX_KEY, interactions, once, sent_to_contracts
 
-# Relative standard deviation of the distinct-count sketches: 1%, so that
-# every group stays well inside a 5% error bound.
-DISTINCT_RSD = 0.01
+# Distinct-count sketches have 2^14 registers: small groups are counted almost
+# exactly and large ones to about 0.8%, so every group stays inside 5%.
+SKETCH_BITS = 14
 # Rank accuracy of the quantile sketch: error at most n / 10000.
 QUANTILE_ACCURACY = 10_000
 
@@ -23,7 +23,7 @@ QUANTILE_ACCURACY = 10_000
 def approx_daily_active_wallets(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
     """Per day: estimated distinct wallets (HLL++) and the exact number of distinct hashes."""
     return interactions(tx, cfg).groupBy(utc_day(F.col("block_time")).alias("day")).agg(
-        F.approx_count_distinct("user_address", DISTINCT_RSD).cast("double").alias("approx_wallets"),
+        F.hll_sketch_estimate(F.hll_sketch_agg("user_address", SKETCH_BITS)).cast("double").alias("approx_wallets"),
         F.count(F.lit(1)).alias("tx_count"))
 
 
@@ -31,7 +31,7 @@ def approx_distinct_senders_per_contract(tx: DataFrame, cfg: PlatformConfig) ->
     """Per contract and month: estimated distinct senders, failures included."""
     return sent_to_contracts(tx, cfg).groupBy(
         F.col("to_address").alias("contract_address"), utc_month(F.col("block_time")).alias("month")
-    ).agg(F.approx_count_distinct("from_address", DISTINCT_RSD).cast("double").alias("approx_senders"))
+    ).agg(F.hll_sketch_estimate(F.hll_sketch_agg("from_address", SKETCH_BITS)).cast("double").alias("approx_senders"))
 
 
 def approx_value_quantiles(tx: DataFrame) -> DataFrame:

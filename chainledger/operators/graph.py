@@ -7,6 +7,8 @@ folder), so a lost executor recomputes one iteration, not the whole chain.
 
 from __future__ import annotations
 
+from itertools import count
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -44,7 +46,12 @@ def _small_star(e: DataFrame) -> DataFrame:
     return out.select("u", F.col("m").alias("v"))
 
 
-def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 100) -> DataFrame:
+def _fingerprint(e: DataFrame) -> tuple:
+    """Number of edges and a sum of their hashes: equal sets of edges have equal ones."""
+    return tuple(e.agg(F.count(F.lit(1)), F.sum(F.xxhash64("u", "v").cast("decimal(38,0)"))).first())
+
+
+def connected_components(edges: DataFrame, nodes: DataFrame) -> DataFrame:
     """``(node, component)`` with component = smallest node of its connected component.
 
     Alternates large-star and small-star rounds (Kiveris et al., "Connected
@@ -53,12 +60,10 @@ def connected_components(edges: DataFrame, nodes: DataFrame, max_rounds: int = 1
     node, never a walk over the graph on the driver.
     """
     e = _cut(_both_ways(edges.filter(F.col("u") != F.col("v"))))
-    for _ in range(max_rounds):
-        nxt = _cut(_both_ways(_small_star(_both_ways(_large_star(e)))))
-        changed = nxt.exceptAll(e).limit(1).count() + e.exceptAll(nxt).limit(1).count()
-        e = nxt
-        if changed == 0:
-            break
+    before, now = None, _fingerprint(e)
+    while now != before:
+        e = _cut(_both_ways(_small_star(_both_ways(_large_star(e)))))
+        before, now = now, _fingerprint(e)
     parent = e.groupBy("u").agg(F.min("v").alias("p"))
     return nodes.join(parent, nodes["node"] == parent["u"], "left").select(
         "node", F.least(F.coalesce(F.col("p"), F.col("node")), F.col("node")).alias("component"))
@@ -83,10 +88,11 @@ def funding_clusters(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank
 
-def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-7,
-             max_iter: int = 200, check_every: int = 5) -> DataFrame:
+def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-5,
+             check_every: int = 5) -> DataFrame:
     """PageRank of a weighted directed graph ``(src, dst, w)``; dangling mass is spread evenly.
 
+    Ranks are exact to a relative change of ``tol`` in the last step.
     ``extra_nodes`` (column ``node``) adds nodes that have no edges at all.
     Power iteration: each step is one join of the rank vector with the edge
     list on ``src`` and one aggregation by ``dst``.  The dangling mass of a
@@ -104,7 +110,7 @@ def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: fl
     has_out = out.select(F.col("src").alias("node"))
     rank = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
     base = (1.0 - damping) / n
-    for i in range(1, max_iter + 1):
+    for i in count(1):
         dangling = rank.join(has_out, "node", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
         contrib = rank.join(links, rank["node"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("c"))
@@ -146,7 +152,7 @@ def treasury_flow_reach(traces: DataFrame, cfg: PlatformConfig, max_hops: int =
     edges = _cut(t.groupBy(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(
         F.sum("value_raw").alias("raw")))
     spark = traces.sparkSession
-    visited = spark.createDataFrame([(cfg.treasury_wallet, 0)], "address string, hops int")
+    visited = spark.createDataFrame([(w, 0) for w in cfg.treasury_wallets], "address string, hops int")
     frontier = visited.select("address")
     found = []
     for k in range(1, max_hops + 1):

@@ -17,14 +17,13 @@ from pyspark.sql import functions as F
 from chainledger.config import PlatformConfig
 from chainledger.functions.amounts import native, utc_day, utc_hour, utc_month
 from chainledger.operators.common import TRACE_KEY, TX_KEY, interactions, once
-from chainledger.sources.tables import in_list
 
-BOT_FEATURES = ["log_txs", "log_days", "txs_per_day", "log_counterparties", "contract_share", "zero_share",
+BOT_FEATURES = ["log_txs", "log_days", "txs_per_day", "log_counterparties", "zero_share",
                 "log_mean_value", "value_cv", "hour_spread", "gap_cv", "log_median_gap", "input_share",
                 "gas_cv"]
 
 
-def wallet_features(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
+def wallet_features(tx: DataFrame) -> DataFrame:
     """Behaviour of every sending wallet, from its transactions only."""
     t = once(tx.select("tx_hash", "from_address", "to_address", "block_time", "value_raw", "gas_price_raw",
                        "input"), TX_KEY)
@@ -34,7 +33,6 @@ def wallet_features(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
         F.count(F.lit(1)).alias("txs"),
         F.countDistinct(utc_day(F.col("block_time"))).alias("days"),
         F.countDistinct("to_address").alias("counterparties"),
-        F.avg(in_list(F.col("to_address"), cfg.contracts).cast("double")).alias("contract_share"),
         F.avg((F.col("value_raw") == 0).cast("double")).alias("zero_share"),
         F.avg("v").alias("mean_value"), F.stddev_pop("v").alias("sd_value"),
         F.stddev_pop(F.hour("block_time").cast("double")).alias("hour_spread"),
@@ -56,7 +54,7 @@ def wallet_features(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
         F.log1p("txs").alias("log_txs"), F.log1p("days").alias("log_days"),
         (F.col("txs") / F.col("days")).alias("txs_per_day"),
         F.log1p("counterparties").alias("log_counterparties"),
-        "contract_share", "zero_share",
+        "zero_share",
         F.log1p("mean_value").alias("log_mean_value"),
         F.coalesce(F.col("sd_value") / F.when(F.col("mean_value") > 0, F.col("mean_value")), F.lit(0.0)).alias(
             "value_cv"),
@@ -92,9 +90,9 @@ def _probability(scored: DataFrame) -> F.Column:
     return vector_to_array(F.col("probability"))[1]
 
 
-def bot_classifier(tx: DataFrame, tags: DataFrame, cfg: PlatformConfig) -> DataFrame:
+def bot_classifier(tx: DataFrame, tags: DataFrame) -> DataFrame:
     """Probability that each sending wallet is a bot, learned from tagged wallets."""
-    feats = wallet_features(tx, cfg)
+    feats = wallet_features(tx)
     labels = tag_labels(tags)
     train = feats.join(labels, "address")
     if train.select("label").distinct().count() < 2:

@@ -54,7 +54,7 @@ def revenue_calls(traces: DataFrame, cfg: PlatformConfig) -> DataFrame:
 def payout_calls(traces: DataFrame, cfg: PlatformConfig) -> DataFrame:
     """Successful plain calls out of the contracts, except NULL recipients and the operating wallet."""
     df = plain_calls(traces).filter(in_list(F.col("from_address"), cfg.contracts)).filter(
-        F.col("to_address").isNotNull() & ~in_list(F.col("to_address"), [cfg.operating_wallet]))
+        F.col("to_address").isNotNull() & ~in_list(F.col("to_address"), cfg.operating_wallets))
     return once(df.select("tx_hash", "trace_address", "block_time", "to_address", "value_raw"), TRACE_KEY)
 
 
@@ -245,7 +245,7 @@ def treasury_portfolio_net(traces: DataFrame, transfers: DataFrame, prices: Data
 
 def treasury_daily_balance(traces: DataFrame, cfg: PlatformConfig) -> DataFrame:
     """Daily native inflow, outflow and running balance of the treasury from successful calls."""
-    w = [cfg.treasury_wallet]
+    w = cfg.treasury_wallets
     t = once(
         traces.filter(F.col("success") & (F.col("value_raw") > 0)
                       & (in_list(F.col("to_address"), w) | in_list(F.col("from_address"), w)))
@@ -337,7 +337,9 @@ def token_flows_daily(transfers: DataFrame, holdings: DataFrame) -> DataFrame:
                          & ((F.col("to_address") == r[1]) | (F.col("from_address") == r[2])))
     x = once(transfers.filter(touch).select("tx_hash", "evt_index", "block_time", "contract_address",
                                             "from_address", "to_address", "amount_raw"), TRANSFER_KEY)
-    x = x.join(F.broadcast(held), "contract_address")
+    # Two holdings may share a contract, so a transfer counts only for those whose own wallets it touches.
+    x = x.join(F.broadcast(held), "contract_address").filter(
+        (F.col("to_address") == F.col("inflow_wallet")) | (F.col("from_address") == F.col("outflow_wallet")))
     daily = x.groupBy("token", "decimals", utc_day(F.col("block_time")).alias("day")).agg(
         F.coalesce(F.sum(F.when(F.col("to_address") == F.col("inflow_wallet"), F.col("amount_raw"))), _zero())
         .alias("in_raw"),

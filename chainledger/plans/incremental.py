@@ -76,7 +76,7 @@ class DailyReportTable:
         t = once(tx.filter(in_list(F.col("to_address"), cfg.contracts)).select(
             "tx_hash", utc_day(F.col("block_time")).alias("day"), "value_raw"), TX_KEY)
         new_t = t.join(self.seen_tx.read(before=version).select("tx_hash"), "tx_hash", "left_anti")
-        r = once(traces.filter(in_list(F.col("to_address"), [cfg.treasury_wallet]) & (F.col("value_raw") > 0))
+        r = once(traces.filter(in_list(F.col("to_address"), cfg.treasury_wallets) & (F.col("value_raw") > 0))
                  .select("tx_hash", "trace_address", utc_day(F.col("block_time")).alias("day"), "value_raw"),
                  TRACE_KEY)
         new_r = r.join(self.seen_traces.read(before=version).select(*TRACE_KEY), TRACE_KEY, "left_anti")

@@ -17,8 +17,8 @@ from chainledger.config import PlatformConfig
 from chainledger.functions.amounts import native, utc_day
 from chainledger.functions.hexnum import hex_to_long
 from chainledger.functions.ranking import global_row_number
-from chainledger.session import fresh_dir
-from chainledger.sources.blocks import SQL_DECODED, decoded_transactions
+from chainledger.session import cut_lineage, fresh_dir
+from chainledger.sources.blocks import SQL_DECODED, block_quarantine, decoded_transactions
 from chainledger.sources.tables import in_list
 
 STORED_COLUMNS = [f.name for f in schemas.STORED_TRANSACTIONS]
@@ -85,8 +85,22 @@ def append_new_transactions(spark: SparkSession, batch: DataFrame, path: str) ->
     return added
 
 
+def quarantine_path(path: str) -> str:
+    """Where ingestion into ``path`` lists the transactions that it can't store."""
+    return path.rstrip("/") + "_quarantine"
+
+
+def append_quarantine(spark: SparkSession, blocks: DataFrame, path: str) -> None:
+    """List unstorable transactions beside the target, once for each hash and field."""
+    found = block_quarantine(blocks)
+    found.limit(0).write.mode("append").parquet(quarantine_path(path))  # so that there is a table to read
+    known = spark.read.schema(found.schema).parquet(quarantine_path(path)).select("tx_hash", "field")
+    cut_lineage(found.join(known, ["tx_hash", "field"], "left_anti")).write.mode("append").parquet(quarantine_path(path))
+
+
 def ingest_blocks(spark: SparkSession, blocks: DataFrame, path: str, cfg: PlatformConfig | None = None) -> int:
     """Decode landed blocks and store every unseen transaction (watched contracts only if ``cfg``)."""
+    append_quarantine(spark, blocks, path)
     decoded = decoded_transactions(blocks)
     if cfg is not None:
         decoded = filter_watchlist(decoded, cfg)

@@ -33,7 +33,7 @@ def daily_platform_report(tx: DataFrame, traces: DataFrame, prices: DataFrame, c
     activity = daily_activity(tx, cfg, successful_only=successful_only)
     if limit is not None:
         activity = activity.orderBy(F.col("day").desc()).limit(limit)
-    inflows = daily_inflows(traces, cfg.treasury_wallet, successful_only=successful_only)
+    inflows = daily_inflows(traces, cfg.treasury_wallets, successful_only=successful_only)
     ticks = midnight_ticks(prices, cfg)
     joined = (
         activity.join(F.broadcast(inflows), "day", "left")

@@ -123,6 +123,7 @@ TABLES = {
     "token_transfers": TOKEN_TRANSFERS,
     "blocks": BLOCKS,
     "receipts": RECEIPTS,
+    "archived_receipts": RECEIPTS,
     "stored_transactions": STORED_TRANSACTIONS,
     "address_tags": ADDRESS_TAGS,
 }

@@ -18,12 +18,13 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Jobs that materialise intermediate tables, targets or streaming
     checkpoints write under it, so any executor can read them back after a
-    failure.  Without that setting the SQL warehouse folder is used.
+    failure.  On one machine the SQL warehouse folder serves without it.
     """
     sc = spark.sparkContext
     root = sc.getConf().get("spark.checkpoint.dir", None) or sc.getCheckpointDir()
+    if not root and not sc.master.startswith("local"):
+        raise ValueError("set spark.checkpoint.dir to a folder that the driver and all executors share")
     if not root:
-        # The warehouse is the other folder every executor of a cluster shares.
         root = os.path.join(spark.conf.get("spark.sql.warehouse.dir"), "_chainledger_work")
     return root
 

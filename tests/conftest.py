@@ -14,7 +14,7 @@ from pyspark.sql import SparkSession
 sys.path.insert(0, os.path.dirname(os.path.dirname(os.path.abspath(__file__))))
 
 TABLES = ["watchlist", "holdings", "prices", "transactions", "traces", "token_transfers", "blocks", "receipts",
-          "stored_transactions", "address_tags"]
+          "stored_transactions", "address_tags", "archived_receipts"]
 
 
 def data_root() -> str:

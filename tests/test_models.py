@@ -55,7 +55,7 @@ def _held_out_scores(spark, ledger, labels, seed):
     held_df = spark.createDataFrame([(a,) for a in sorted(held)], "held string")
     tags = ledger.raw("address_tags")
     kept = tags.join(held_df, F.lower(tags["address"]) == held_df["held"], "left_anti")
-    out = models.bot_classifier(ledger.tx, kept, ledger.cfg)
+    out = models.bot_classifier(ledger.tx, kept)
     got = {r["address"]: (r["bot_probability"], r["labelled"]) for r in out.collect()}
     assert all(0.0 <= p <= 1.0 for p, _ in got.values())
     scored = [a for a in held if a in got]

@@ -24,6 +24,7 @@ CASES = {
     "daily_activity": activity.DAILY_ACTIVITY_SQL,
     "daily_treasury_inflows": activity.DAILY_TREASURY_INFLOWS_SQL,
     "daily_contract_metrics": activity.DAILY_CONTRACT_METRICS_SQL,
+    "contract_gas_spend_daily": activity.CONTRACT_GAS_SPEND_DAILY_SQL,
     "latest_prices": prices.LATEST_PRICES_SQL,
     "hourly_prices": prices.HOURLY_PRICES_SQL,
     "price_candles_daily": prices.PRICE_CANDLES_DAILY_SQL,
