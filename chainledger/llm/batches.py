@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
@@ -13,17 +14,22 @@ from pyspark.sql.types import StructType
 from chainledger.session import fresh_dir
 
 
+#: A part's Python objects and arrays take several times this.
+PART_BYTES = 4_000_000
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``fn(batch) -> {name: values}`` to each Arrow batch of ``df``; it may return any number of rows.
 
-    Only one batch is in memory at a time.
+    Large batches are handed on in parts of about ``PART_BYTES``.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            if batch.num_rows:
-                out = fn(batch)
+            rows = max(1, batch.num_rows * PART_BYTES // max(1, batch.nbytes))
+            for first in range(0, batch.num_rows, rows):
+                out = fn(batch.slice(first, rows))
                 yield pa.RecordBatch.from_arrays([pa.array(out[f.name], f.type) for f in arrow], schema=arrow)
 
     return df.mapInArrow(run, schema)
@@ -60,7 +66,7 @@ def stored(df: DataFrame, name: str) -> DataFrame:
 class Memo(dict):
     """Remembers ``fn(key)`` for up to ``limit`` keys, then starts anew; see ``running``."""
 
-    def __init__(self, fn: Callable, limit: int = 300_000):
+    def __init__(self, fn: Callable, limit: int = 200_000):
         super().__init__()
         self.fn, self.limit = fn, limit
 
@@ -83,3 +89,6 @@ def running(*memos: Memo) -> None:
         for memo in _running:
             memo.clear()
         _running[:] = memos
+        pa.default_memory_pool().release_unused()
+        if hasattr(libc := ctypes.CDLL(None), "malloc_trim"):
+            libc.malloc_trim(0)  # else freed memory stays with the process

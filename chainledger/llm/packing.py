@@ -22,7 +22,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
-from chainledger.llm.batches import map_columns
+from chainledger.llm.batches import map_columns, running
 from chainledger.llm.bpe import byte_letters
 from chainledger.session import cut_lineage
 
@@ -76,6 +76,7 @@ def pieces(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> D
     All pieces of a long document but the first are full.
     """
     def cut(ids: list, texts: list) -> dict:
+        running()
         e = encoder(vocabulary)
         out: dict = {k: [] for k in ("doc_id", "piece", "start", "length", "ids_crc32")}
         for doc_id, text in zip(ids, texts):

@@ -18,7 +18,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainledger.llm.batches import map_columns
+from chainledger.llm.batches import map_columns, running
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -180,6 +180,7 @@ def find(documents: DataFrame) -> DataFrame:
     empty and has no spans.
     """
     def run(ids: list, texts: list) -> dict:
+        running()
         out: dict = {"doc_id": ids} | {f"n_{k}": [] for k in KINDS} | {"base_sha256": [], "spans": [], "n_disguised": []}
         for text in texts:
             plain = plain_spans(text or "")
@@ -212,6 +213,7 @@ def mask(documents: DataFrame) -> DataFrame:
     """The documents, columns as they were, with personal data masked in ``text``; a null text stays null."""
     @F.pandas_udf("string")
     def replace(texts):
+        running()
         return texts.map(masked, na_action="ignore")
 
     return documents.withColumn("text", replace("text"))
