@@ -6,7 +6,7 @@ import ctypes
 from collections.abc import Callable, Iterator
 
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -18,12 +18,20 @@ from chainledger.session import fresh_dir
 PART_BYTES = 4_000_000
 
 
+def short_batches(spark: SparkSession) -> None:
+    """Send rows to Python a thousand at a time, as texts are long; a setting of the user's own stays."""
+    key = "spark.sql.execution.arrow.maxRecordsPerBatch"
+    if spark.conf.get(key) == "10000":
+        spark.conf.set(key, "1000")
+
+
 def map_batches(df: DataFrame, fn: Callable[[pa.RecordBatch], dict], schema: str) -> DataFrame:
     """Apply ``fn(batch) -> {name: values}`` to each Arrow batch of ``df``; it may return any number of rows.
 
     Large batches are handed on in parts of about ``PART_BYTES``.
     """
     arrow = to_arrow_schema(StructType.fromDDL(schema))
+    short_batches(df.sparkSession)
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:

@@ -18,7 +18,7 @@ from functools import cache
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainledger.llm.batches import map_columns, running
+from chainledger.llm.batches import map_columns, running, short_batches
 
 KINDS = ("email", "ip", "card", "phone")
 LOCAL = "ABCDEFGHIJKLMNOPQRSTUVWXYZabcdefghijklmnopqrstuvwxyz0123456789._%+-"
@@ -216,4 +216,5 @@ def mask(documents: DataFrame) -> DataFrame:
         running()
         return texts.map(masked, na_action="ignore")
 
+    short_batches(documents.sparkSession)
     return documents.withColumn("text", replace("text"))
