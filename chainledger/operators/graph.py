@@ -27,7 +27,7 @@ def _cut(df: DataFrame) -> DataFrame:
 # ------------------------------------------------------- connected components
 
 def _both_ways(edges: DataFrame) -> DataFrame:
-    return edges.unionByName(edges.select(F.col("v").alias("u"), F.col("u").alias("v"))).distinct()
+    return edges.select(F.inline(F.array(F.struct("u", "v"), F.struct(F.col("v").alias("u"), F.col("u").alias("v"))))).distinct()
 
 
 def _large_star(e: DataFrame) -> DataFrame:
@@ -40,10 +40,8 @@ def _small_star(e: DataFrame) -> DataFrame:
     """Connect u and its not-larger neighbours to the smallest of them."""
     low = e.filter(F.col("v") <= F.col("u"))
     m = low.groupBy("u").agg(F.min("v").alias("m"))
-    spokes = low.join(m, "u").select(F.col("v").alias("u"), "m")
-    centre = m.select("u", "m")
-    out = spokes.unionByName(centre).filter(F.col("u") != F.col("m"))
-    return out.select("u", F.col("m").alias("v"))
+    ends = low.join(m, "u").select(F.explode(F.array("u", "v")).alias("u"), F.col("m").alias("v"))
+    return ends.filter(F.col("u") != F.col("v"))
 
 
 def _fingerprint(e: DataFrame) -> tuple:
