@@ -19,7 +19,7 @@ import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainledger.llm.batches import Memo, map_columns, running, salted_join, stored
+from chainledger.llm.batches import Memo, brief_shuffles, map_columns, running, salted_join, stored
 from chainledger.operators.graph import connected_components
 from chainledger.session import cut_lineage
 
@@ -135,13 +135,14 @@ def _shingled(documents: DataFrame) -> DataFrame:
 
 
 def _aligned(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
-    """Pairs ``(u, v)`` whose texts are similar enough."""
-    def run(us: list, vs: list, a: list, b: list) -> dict:
-        alike = [similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= SIMILARITY for x, y in zip(a, b)]
-        return {"u": [u for u, yes in zip(us, alike) if yes], "v": [v for v, yes in zip(vs, alike) if yes]}
+    """The ``pairs`` (u, v and the components that they join) whose texts are similar enough."""
+    def run(us: list, vs: list, lows: list, highs: list, a: list, b: list) -> dict:
+        alike = [row for *row, x, y in zip(us, vs, lows, highs, a, b)
+                 if similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= SIMILARITY]
+        return dict(zip(("u", "v", "low", "high"), zip(*alike))) if alike else {"u": [], "v": [], "low": [], "high": []}
 
-    return map_columns(pairs.join(shingled.toDF("u", "a"), "u").join(shingled.toDF("v", "b"), "v").select("u", "v", "a", "b"),
-                       run, "u long, v long")
+    both = pairs.join(shingled.toDF("u", "a"), "u").join(shingled.toDF("v", "b"), "v")
+    return map_columns(both.select("u", "v", "low", "high", "a", "b"), run, "u long, v long, low long, high long")
 
 
 def classes(documents: DataFrame) -> DataFrame:
@@ -153,6 +154,11 @@ def classes(documents: DataFrame) -> DataFrame:
     the document's distinct text; ids are taken to be unique, and rows that
     repeat an id get the class once each.
     """
+    with brief_shuffles(documents.sparkSession):
+        return _classes(documents)
+
+
+def _classes(documents: DataFrame) -> DataFrame:
     sketched = cut_lineage(_sketched(documents))
     # One row for each distinct text; copies are counted, not compared.
     texts = sketched.groupBy("same").agg(F.min_by(F.struct("doc_id", "shingles", "bands"), "doc_id").alias("t")).select("same", "t.*")
@@ -164,26 +170,30 @@ def classes(documents: DataFrame) -> DataFrame:
     met = stored(posted.select("doc_id").distinct(), "met")
     shingled = stored(_shingled(documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")), "shingles")
 
-    links = tested = None
-    parts = met.withColumn("component", F.col("doc_id"))
+    parts = stored(met.withColumn("component", F.col("doc_id")), "components")
+    links = None
     for turn in count():
         # Every text of a bucket is compared with one that leads it in this turn, unless they are joined already.
         members = posted.join(parts, "doc_id")
         leads = members.groupBy("bucket").agg(
             F.min_by(F.struct("doc_id", "component", "shingles"), F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")).alias("lead"),
-            F.min("component").alias("low"), F.max("component").alias("high")).filter("low < high").select("bucket", "lead")
-        pairs = salted_join(members, leads, "bucket", "doc_id", 4).filter(
+            F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("bucket", "lead")
+        led = cut_lineage(salted_join(members, leads, "bucket", "doc_id", 4).filter("lead is not null"))
+        posted = led.select("bucket", "doc_id", "shingles")  # components only grow, so a bucket within one is done
+        pairs = stored(led.filter(
             (F.col("component") != F.col("lead.component"))
             & (F.least("shingles", "lead.shingles") >= SIMILARITY * F.greatest("shingles", "lead.shingles"))).select(
-            F.least("doc_id", "lead.doc_id").alias("u"), F.greatest("doc_id", "lead.doc_id").alias("v")).distinct()
-        pairs = stored(pairs if tested is None else pairs.join(tested, ["u", "v"], "left_anti"), "pairs")
-        tested = pairs if tested is None else tested.unionByName(pairs)
+            F.least("doc_id", "lead.doc_id").alias("u"), F.greatest("doc_id", "lead.doc_id").alias("v"),
+            F.least("component", "lead.component").alias("low"), F.greatest("component", "lead.component").alias("high")).distinct(), "pairs")
         new = cut_lineage(_aligned(pairs, shingled))
-        found = new.count()
         links = new if links is None else links.unionByName(new)
-        if found:
-            parts = cut_lineage(connected_components(links, met.select(F.col("doc_id").alias("node")))
-                                .withColumnRenamed("node", "doc_id"))
+        if not new.isEmpty():
+            # Only the components that a new link touches are joined, not all texts anew.
+            edges = new.select(F.col("low").alias("u"), F.col("high").alias("v")).distinct()
+            ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+            joined = connected_components(edges, ends).toDF("component", "joined")
+            parts = stored(salted_join(parts, joined, "component", "doc_id", 4).select(
+                "doc_id", F.coalesce("joined", "component").alias("component")), "components")
         elif turn:
             break
 
