@@ -187,13 +187,14 @@ def wallet_flows(traces: DataFrame, transfers: DataFrame, holdings: DataFrame) -
     )
 
 
-def _holding_prices(prices: DataFrame, cfg: PlatformConfig) -> DataFrame:
-    """``(contract_address, market_price)`` of the newest tick per contract, plus the native coin.
+def _holding_prices(prices: DataFrame, holdings: DataFrame, cfg: PlatformConfig) -> DataFrame:
+    """``(contract_address, market_price)`` of the newest tick per held contract, plus the native coin.
 
     The native coin has no contract; its row carries a NULL contract and the
     newest native-symbol tick on any chain.
     """
-    by_contract = latest_prices(prices).select("contract_address", F.col("price").alias("market_price"))
+    held = F.broadcast(holdings.select("contract_address"))
+    by_contract = latest_prices(prices).join(held, "contract_address", "left_semi").select("contract_address", F.col("price").alias("market_price"))
     native_price = newest_symbol_price(prices, cfg.native_symbol).select(
         F.lit(None).cast("string").alias("contract_address"), F.col("price").alias("market_price"))
     return by_contract.unionByName(native_price)
@@ -210,7 +211,7 @@ def treasury_portfolio(traces: DataFrame, transfers: DataFrame, prices: DataFram
     true net instead.
     """
     f = holding_flows(traces, transfers, holdings)
-    p = _holding_prices(prices, cfg)
+    p = _holding_prices(prices, holdings, cfg)
     f = f.join(F.broadcast(p), f["contract_address"].eqNullSafe(p["contract_address"]), "left").drop(
         p["contract_address"])
     has_in = F.col("inflow_rows") > 0
@@ -234,7 +235,7 @@ def treasury_portfolio_net(traces: DataFrame, transfers: DataFrame, prices: Data
     """True net balance at each holding's inflow wallet, including outflow-only holdings."""
     at_inflow = holdings.withColumn("outflow_wallet", F.col("inflow_wallet"))
     f = holding_flows(traces, transfers, at_inflow)
-    p = _holding_prices(prices, cfg)
+    p = _holding_prices(prices, holdings, cfg)
     f = f.join(F.broadcast(p), f["contract_address"].eqNullSafe(p["contract_address"]), "left").drop(
         p["contract_address"])
     price = F.coalesce(F.col("peg_usd"), F.col("market_price"))
