@@ -33,8 +33,10 @@ DIGIT_WORDS = {w: str(k) for k, w in enumerate("zero one two three four five six
 _DIGIT = "(?:" + "|".join(DIGIT_WORDS) + "|oh)"
 #: At least four spelled digits in a row, with a spelled plus sign if there is one.
 SPELLED = rf"\b(?:plus\s+)?{_DIGIT}(?:[\s,-]+(?:{_DIGIT}|[0-9])\b){{3,}}"
-DIGITS_SPELLED = re.compile(rf"\b{_DIGIT}[\s,-]+{_DIGIT}\b")
-DOT_WORD = re.compile(r"[\s\[({<]dot[\s\])}>]")
+#: What every match of ``DISGUISED`` holds, in lower case: a sign or word in brackets, one between spaces, or the start of a spelled number.
+BRACKETED = re.compile(r"[\[({<]\s*(?:at|@|dot|\.)\s*[\])}>]")
+SPACED = re.compile(r"\s(?:@|dot)\s")
+DIGITS_SPELLED = re.compile(rf"{_DIGIT}[\s,-]+(?:{_DIGIT}|[0-9])\b")
 _DOT = r"(?:\s*[\[({<]\s*(?:dot|\.)\s*[\])}>]\s*|\s+dot\s+)"
 DISGUISED = re.compile(
     rf"(?P<at>\s*[\[({{<]\s*(?:at|@)\s*[\])}}>]\s*|\s+at\s+(?!(?:the|an?|this|that|my|our)\b)(?=[A-Za-z0-9-]+{_DOT})|\s+@\s+(?=[A-Za-z0-9-]+(?:\.|{_DOT})[A-Za-z]))"
@@ -51,7 +53,8 @@ def _lookalikes() -> dict[int, str]:
 
 @cache
 def _lookalike_sign() -> re.Pattern:
-    return re.compile("[" + "".join(re.escape(chr(c)) for c in sorted(_lookalikes())) + "]")
+    # The last three match i and s where case is ignored, but aren't made so by lower().
+    return re.compile("[" + "".join(re.escape(chr(c)) for c in sorted(_lookalikes())) + "İıſ]")
 
 
 def _emails(text: str):
@@ -135,18 +138,13 @@ def _source(pieces: list, start: int, end: int) -> tuple[int, int]:
 
 
 def _may_be_disguised(text: str) -> bool:
-    """False only where ``rewrite`` would change nothing that could be part of an identifier."""
-    if any(s in text for s in ("[.", "(.", "{.", "<.", "[@", "(@", "{@", "<@", " @ ")):
-        return True
-    # Few texts hold these words at all, so the patterns seldom run.
+    """False only where ``rewrite`` would change nothing."""
     lowered = text.lower()
-    if "dot" in lowered and DOT_WORD.search(lowered):
-        return True
-    if sum(word in lowered for word in DIGIT_WORDS) > 1 and DIGITS_SPELLED.search(lowered):
+    if BRACKETED.search(lowered) or SPACED.search(lowered) or DIGITS_SPELLED.search(lowered):
         return True
     try:
-        text.encode("latin-1")  # holds none of the look-alikes
-        return False
+        text.encode("latin-1")
+        return "·" in text  # the only look-alike in Latin-1
     except UnicodeEncodeError:
         return bool(_lookalike_sign().search(text))
 

@@ -60,12 +60,24 @@ def test_packing_places_every_token_once(spark):
 @pytest.mark.parametrize("text, found", [
     ("mail jo.doe at example dot com now", "jo.doe at example dot com"), ("jane [at] mail (dot) example [dot] org", "jane [at] mail (dot) example [dot] org"),
     ("call plus one five five five one two three four five six seven", "plus one five five five one two three four five six seven"),
+    ("to jo.doe (at) example.com", "jo.doe (at) example.com"), ("to jo [at] example.com", "jo [at] example.com"),
+    ("to jo < AT > example.com", "jo < AT > example.com"), ("to jo\t@\nexample.com", "jo\t@\nexample.com"), ("to jo@example·com", "jo@example·com"),
+    ("to jo@example( . )com", "jo@example( . )com"), ("call plus four 9 1 5 5 5 0 1 2 3 4 now", "plus four 9 1 5 5 5 0 1 2 3 4"),
+    ("call plus five five five five five five five five five five now", "plus five five five five five five five five five five"),
     ("jоhn@exаmple.com", "jоhn@exаmple.com"), ("at 10[.]0[.]0[.]1 ok", "10[.]0[.]0[.]1"), ("look at the dot com boom", None)])
 def test_disguised_identifiers_map_back_to_the_source(text, found):
     spans = private_data.disguised_spans(text, private_data.plain_spans(text))
     assert [text[a:b] for a, _, b in spans] == ([found] if found else [])
 
 
+def test_no_text_that_rewriting_changes_is_passed_over():
+    r = random.Random(4)
+    parts = ["at", "AT", "@", "dot", ".", "[", "]", "(", ")", " ", " ", "\n", "plus", "one", "oh", "ſix", "fİve", "7", "0", "-", "·", "٣", "о", "x", "é"]
+    for _ in range(40_000):
+        text = "".join(r.choice(parts) for _ in range(r.randrange(3, 12)))
+        assert private_data.rewrite(text)[0] == text or private_data._may_be_disguised(text), text
+
+
 def test_private_data_of_odd_texts(spark):
     rows = {r.doc_id: r for r in private_data.find(documents(spark, [*ODD, "x@y.org 1.2.3.4; 4111 1111 1111 1111; +1 (555) 010-9999"])).collect()}
     assert rows[0].spans == "" and rows[len(ODD)].spans == "email:0:7,ip:8:15,card:17:36,phone:38:55"
