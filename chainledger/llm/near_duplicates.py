@@ -4,19 +4,19 @@ A text is a sequence of five-word shingles, each labelled with how often it
 occurred before.  One sketch keeps the two labelled shingles with the smallest
 hashes in the order they have in the text, so it is sensitive to edits and not
 only to shared shingles.  Texts that agree on all sketches of a band meet in a
-bucket.  There they are aligned with one of the bucket's texts within a band
-around the diagonal; links of 0.8 or more join texts into classes.
+bucket.  There they are aligned with each other within a band around the
+diagonal, unless links join them already or a bound shows that they differ too
+much; links of 0.8 or more join texts into classes.
 """
 
 from __future__ import annotations
 
 import re
 from bisect import bisect_left
-from itertools import count
 
 import numpy as np
 import xxhash
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from chainledger.llm.batches import Memo, brief_shuffles, map_columns, running, salted_join, stored
@@ -27,6 +27,10 @@ WORDS = 5
 SIMILARITY = 0.8
 #: Two texts with 0.8 of their shingles in common miss each other with a chance of 0.1 %.
 BANDS, ROWS = 24, 3
+#: Bits of a text's marks: whether an odd number of its shingles falls on each.
+MARKS = 1024
+#: Tasks that share the comparisons of one bucket.
+SALTS = 4
 
 _NOT_WORD = re.compile(r"\W+")
 _FACTORS = np.random.default_rng(3).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -83,6 +87,12 @@ def bands(keys: np.ndarray) -> list[int]:
     return out.view(np.int64).tolist()
 
 
+def marks(keys: np.ndarray) -> list[int]:
+    """Texts differ in at least as many shingles as their marks differ in bits."""
+    odd = np.bincount(keys % np.uint32(MARKS), minlength=MARKS) & 1
+    return np.packbits(odd.astype(np.uint8)).view(np.int64).tolist()
+
+
 def similarity(a: np.ndarray, b: np.ndarray) -> float:
     """Aligned shingles over all shingles of two texts.
 
@@ -124,14 +134,15 @@ def _sketched(documents: DataFrame) -> DataFrame:
 
 
 def _shingled(documents: DataFrame) -> DataFrame:
-    """``(doc_id, keys)``: the shingles of each document, four bytes each."""
+    """``(doc_id, keys, marks)``: the shingles of each document, four bytes each, and their marks."""
     memo = Memo(_word)
 
     def run(ids: list, texts: list) -> dict:
         running(memo)
-        return {"doc_id": ids, "keys": [shingles(words(t or "", memo)).astype(np.uint32).tobytes() for t in texts]}
+        keys = [shingles(words(t or "", memo)).astype(np.uint32) for t in texts]
+        return {"doc_id": ids, "keys": [k.tobytes() for k in keys], "marks": [marks(k) for k in keys]}
 
-    return map_columns(documents, run, "doc_id long, keys binary")
+    return map_columns(documents, run, "doc_id long, keys binary, marks array<long>")
 
 
 def _aligned(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
@@ -145,6 +156,57 @@ def _aligned(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
     return map_columns(both.select("u", "v", "low", "high", "a", "b"), run, "u long, v long, low long, high long")
 
 
+def _may_be_alike() -> Column:
+    """False only for texts ``m`` and ``l`` whose similarity is too small.
+
+    Texts with n shingles between them that are alike enough differ in at most
+    ``n (1 - SIMILARITY) / (1 + SIMILARITY)`` of them, and their marks differ in
+    no more bits than that.
+    """
+    a, b = F.col("m.shingles"), F.col("l.shingles")
+    bits = sum((F.bit_count(F.col("m.marks")[k].bitwiseXOR(F.col("l.marks")[k])) for k in range(MARKS // 64)), F.lit(0))
+    return (F.least(a, b) >= SIMILARITY * F.greatest(a, b)) & (bits <= (a + b) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6)
+
+
+def _linked(posted: DataFrame, shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """The component of each text, and the verified links, from the texts ``(bucket, doc_id, shingles)`` of each bucket.
+
+    In each turn some texts lead their bucket: they are compared with all that
+    come after them, unless joined already, and then leave it.  It ends when no
+    bucket holds two components, so no two texts that met stay uncompared.
+    """
+    posted = cut_lineage(posted.join(shingled.select("doc_id", "marks"), "doc_id").withColumn(
+        "place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))))
+    parts = stored(shingled.select("doc_id", F.col("doc_id").alias("component")), "components")
+    links = posted.sparkSession.createDataFrame([], "u long, v long, low long, high long")
+    last, leading = 0, 1
+    while True:
+        members = posted.join(parts, "doc_id")
+        mixed = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
+        members = cut_lineage(members.join(mixed.select("bucket"), "bucket", "left_semi"))
+        if members.isEmpty():
+            return parts, links
+        last += leading
+        leads = members.filter(F.col("place") <= last).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
+        salted = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
+        pairs = stored(salted.alias("m").join(leads.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & (F.col("m.salt") == F.col("l.salt"))
+                                              & (F.col("m.place") > F.col("l.place")) & (F.col("m.component") != F.col("l.component"))
+                                              & _may_be_alike()).select(
+            F.least("m.doc_id", "l.doc_id").alias("u"), F.greatest("m.doc_id", "l.doc_id").alias("v"),
+            F.least("m.component", "l.component").alias("low"), F.greatest("m.component", "l.component").alias("high")).distinct(), "pairs")
+        new = cut_lineage(_aligned(pairs, shingled.select("doc_id", "keys")))
+        if not new.isEmpty():
+            links = links.unionByName(new)
+            # Only the components that a new link touches are joined, not all texts anew.
+            edges = new.select(F.col("low").alias("u"), F.col("high").alias("v")).distinct()
+            ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+            joined = connected_components(edges, ends).toDF("component", "joined")
+            parts = stored(salted_join(parts, joined, "component", "doc_id", 4).select(
+                "doc_id", F.coalesce("joined", "component").alias("component")), "components")
+        posted = members.filter(F.col("place") > last).drop("component")
+        leading *= 8  # the first turn joins most copies; what is left are few texts, mostly unlike
+
+
 def classes(documents: DataFrame) -> DataFrame:
     """``(doc_id, class_id, links)`` for every document; a class is named after its smallest id.
 
@@ -169,33 +231,7 @@ def _classes(documents: DataFrame) -> DataFrame:
     posted = cut_lineage(posted.join(crowded.select("bucket"), "bucket", "left_semi"))
     met = stored(posted.select("doc_id").distinct(), "met")
     shingled = stored(_shingled(documents.select(F.col("doc_id").cast("long"), "text").join(met, "doc_id", "left_semi")), "shingles")
-
-    parts = stored(met.withColumn("component", F.col("doc_id")), "components")
-    links = None
-    for turn in count():
-        # Every text of a bucket is compared with one that leads it in this turn, unless they are joined already.
-        members = posted.join(parts, "doc_id")
-        leads = members.groupBy("bucket").agg(
-            F.min_by(F.struct("doc_id", "component", "shingles"), F.xxhash64("doc_id", F.lit(turn)) if turn else F.col("doc_id")).alias("lead"),
-            F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most").select("bucket", "lead")
-        led = cut_lineage(salted_join(members, leads, "bucket", "doc_id", 4).filter("lead is not null"))
-        posted = led.select("bucket", "doc_id", "shingles")  # components only grow, so a bucket within one is done
-        pairs = stored(led.filter(
-            (F.col("component") != F.col("lead.component"))
-            & (F.least("shingles", "lead.shingles") >= SIMILARITY * F.greatest("shingles", "lead.shingles"))).select(
-            F.least("doc_id", "lead.doc_id").alias("u"), F.greatest("doc_id", "lead.doc_id").alias("v"),
-            F.least("component", "lead.component").alias("low"), F.greatest("component", "lead.component").alias("high")).distinct(), "pairs")
-        new = cut_lineage(_aligned(pairs, shingled))
-        links = new if links is None else links.unionByName(new)
-        if not new.isEmpty():
-            # Only the components that a new link touches are joined, not all texts anew.
-            edges = new.select(F.col("low").alias("u"), F.col("high").alias("v")).distinct()
-            ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-            joined = connected_components(edges, ends).toDF("component", "joined")
-            parts = stored(salted_join(parts, joined, "component", "doc_id", 4).select(
-                "doc_id", F.coalesce("joined", "component").alias("component")), "components")
-        elif turn:
-            break
+    parts, links = _linked(posted, shingled)
 
     degree = links.select(F.explode(F.array("u", "v")).alias("doc_id")).groupBy("doc_id").agg(F.count("*").alias("links"))
     named = texts.select("same", "doc_id").join(parts, "doc_id", "left").join(degree, "doc_id", "left").select(

@@ -109,6 +109,26 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert rows[7] == rows[8] == rows[len(texts) - 1] == 7 and rows[10] == 10
 
 
+def test_every_two_texts_of_a_bucket_are_compared(spark):
+    r = random.Random(6)
+    texts = [[str(r.random()) for _ in range(100)] for _ in range(30)]
+    texts += [t[:50] + ["other"] + t[51:] for t in texts[20:]]  # near copies of the last ten
+    shingled = near_duplicates._shingled(documents(spark, [" ".join(t) for t in texts]))
+    posted = shingled.selectExpr("1L as bucket", "doc_id", "cast(length(keys) / 4 as int) as shingles")
+    parts, links = near_duplicates._linked(posted, shingled)
+    assert {x.doc_id: x.component for x in parts.collect()} == {k: k if k < 30 else k - 10 for k in range(40)}
+    assert links.count() == 10
+
+
+def test_marks_never_differ_more_than_the_shingles():
+    r = np.random.default_rng(7)
+    for size in (1, 50, 3000):
+        a = r.choice(1 << 31, size, replace=False).astype(np.uint32)
+        b = np.concatenate([a[size // 5:], r.choice(1 << 31, size // 6, replace=False).astype(np.uint32)])
+        bits = sum(((x ^ y) & (1 << 64) - 1).bit_count() for x, y in zip(near_duplicates.marks(a), near_duplicates.marks(b)))
+        assert bits <= len(np.setxor1d(a, b))
+
+
 def vector_rows(spark):
     r = np.random.default_rng(2)
     rows = [(k, x.tolist()) for k, x in enumerate(r.normal(size=(600, 8)))]
