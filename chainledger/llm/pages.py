@@ -23,6 +23,8 @@ from chainledger.llm.labelled_pages import MARK, labelled_pages
 VOID = frozenset("area base br col embed hr img input link meta param source track wbr".split())
 #: Elements whose text is never shown as text of the page.
 HIDDEN = frozenset("head title script style noscript template svg iframe object canvas audio video math select option textarea button".split())
+#: Elements that can stand in a head; any other one ends it, as ``</head>`` may be left out.
+IN_HEAD = frozenset("base basefont bgsound link meta noframes noscript script style template title".split())
 INLINE = frozenset("a abbr b bdi bdo big cite code data del dfn em font i ins kbd label mark q ruby s samp small span strike strong sub sup time tt u var wbr img".split())
 #: An open element of the first kind ends where one of the second kind starts.
 ENDS = {"p": frozenset("p div ul ol dl table h1 h2 h3 h4 h5 h6 article aside section header footer nav form blockquote pre hr main figure address fieldset".split()),
@@ -59,7 +61,15 @@ class Tree(HTMLParser):
         self.open, self.block, self.hidden = [0], 0, 0
         self.pieces: list[tuple[int, int, str]] = []
 
+    def _end_head(self) -> None:
+        for k in range(len(self.open) - 1, 0, -1):
+            if self.tags[self.open[k]] == "head":
+                self._close(k)
+                return
+
     def handle_starttag(self, tag: str, attrs: list) -> None:
+        if tag == "body" or self.tags[self.open[-1]] == "head" and tag not in IN_HEAD and tag not in ("html", "head"):
+            self._end_head()
         if tag not in INLINE:
             self.block += 1
         if tag in VOID or tag == "html":
@@ -95,6 +105,8 @@ class Tree(HTMLParser):
                 return
 
     def handle_data(self, data: str) -> None:
+        if self.tags[self.open[-1]] == "head" and data.strip():
+            self._end_head()
         if not self.hidden:
             self.pieces.append((self.open[-1], self.block, data))
 

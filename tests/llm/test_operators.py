@@ -96,6 +96,15 @@ def test_main_texts_of_held_out_pages():
         right += pages.main_texts([page.replace(labelled_pages.MARK, "")], weights) == [truth]
     assert right >= 68
     assert pages.main_texts(["", "<p", "<script>x"], weights) == ["", "", ""]
+    assert all("</head>" in page for page in held_out)
+    assert pages.main_texts([p.replace("</head>", "") for p in held_out], weights) == pages.main_texts(held_out, weights)
+
+
+@pytest.mark.parametrize("page, shown", [
+    ("<head><title>T</title><body><article>Text</article>", "Text"), ("<head><title>T</title><meta name=a><p>Text", "Text"),
+    ("<head><title>T</title> Text", "Text"), ("<head><script>x</script><noscript><img>no</noscript><style>y</style></head><body>Text", "Text")])
+def test_a_head_ends_where_the_body_begins(page, shown):
+    assert "".join(text for _, _, text in pages.parse(page).pieces).strip() == shown
 
 
 def test_near_copies_share_a_class_and_others_do_not(spark):
