@@ -7,7 +7,7 @@ from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
@@ -55,6 +55,16 @@ def bounded_sample(df: DataFrame, key: str, rows: int) -> DataFrame:
     return df.filter(F.pmod(F.xxhash64(key), F.lit(1_000_000)) < int(share * 1_000_000) + 1).limit(2 * rows)
 
 
+def sample_of_each(df: DataFrame, group: str, key: str, rows: int) -> DataFrame:
+    """Up to ``rows`` rows for each value of ``group``, however rare, picked by a hash of ``key``; for few values."""
+    sizes = df.groupBy(group).agg(F.count("*").alias("_size"))
+    # Twice the share is drawn first, so that only a bounded number of rows is ranked.
+    drawn = df.join(F.broadcast(sizes), group).withColumn("_at", F.xxhash64(key)).filter(
+        F.pmod("_at", F.lit(1 << 30)) * F.col("_size") < F.lit(2.0 * rows * (1 << 30)))
+    return drawn.withColumn("_rank", F.row_number().over(Window.partitionBy(group).orderBy("_at"))).filter(
+        F.col("_rank") <= rows).select(*df.columns)
+
+
 def salted_join(rows: DataFrame, small: DataFrame, on: str, spread_by: str, salts: int = 32) -> DataFrame:
     """Left-join ``rows`` to one row per key of ``small``, dealing each key's rows to ``salts`` tasks."""
     left = rows.withColumn("_salt", F.pmod(F.xxhash64(spread_by), F.lit(salts)).cast("int"))

@@ -7,7 +7,7 @@ from pyspark.sql import functions as F
 
 from chainledger.llm import (
     bpe, inner_products, language, licences, near_duplicates, neighbours, packing, pages, private_data, toxicity)
-from chainledger.llm.batches import bounded_sample
+from chainledger.llm.batches import sample_of_each
 
 
 def table(spark: SparkSession, base: str, name: str) -> DataFrame:
@@ -53,9 +53,9 @@ def packed_sequences(spark: SparkSession, base: str) -> DataFrame:
 
 
 def language_model(documents: DataFrame) -> tuple:
-    """The trigram model, fitted on a bounded sample of documents with a known language."""
-    known = bounded_sample(documents.select("doc_id", "text", "lang").filter("text is not null and lang is not null"),
-                           "doc_id", language.TRAINING_ROWS)
+    """The trigram model, fitted on a bounded sample of the documents of each known language."""
+    known = sample_of_each(documents.select("doc_id", "text", "lang").filter("text is not null and lang is not null"),
+                           "lang", "doc_id", language.TRAINING_ROWS)
     return language.fit(known.select("text", "lang"))
 
 

@@ -19,8 +19,8 @@ from pyspark.sql import functions as F
 from chainledger.llm.batches import map_columns, salted_join
 from chainledger.session import cut_lineage
 
-#: Labelled texts that the trigram model is fitted on, at most twice as many.
-TRAINING_ROWS = 3000
+#: Labelled texts of each language that the trigram model is fitted on.
+TRAINING_ROWS = 1000
 #: The class of texts that look like none of the known languages.
 UNKNOWN = "und"
 BUCKETS = 1 << 15

@@ -178,6 +178,12 @@ def test_language_follows_text_and_declaration(spark):
     assert found == {1: "en", 2: "de", 3: "und", 4: "und"}
 
 
+def test_rare_languages_are_learnt_from_large_tables(spark):
+    rows = spark.range(200_000).selectExpr(
+        "id as doc_id", "if(id in (7, 70007), 'η γάτα και ο σκύλος', 'the cat and the dog') as text", "if(id in (7, 70007), 'el', 'en') as lang")
+    assert jobs.language_model(rows)[0] == ["el", "en", language.UNKNOWN]
+
+
 def test_licences_and_toxicity_on_the_tables(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
     texts = ["Intro.\nLicensed under the Apache License, Version 2.0.", "She lost her driving license.", None, ""] + mixed_texts(20)
