@@ -6,7 +6,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from chainledger.llm import (
-    bpe, inner_products, language, licences, near_duplicates, neighbours, packing, pages, private_data, toxicity)
+    bpe, byte_bpe, centroids, inner_products, language, licences, near_duplicates, neighbours, packing, pages, private_data,
+    toxicity, whitening)
 from chainledger.llm.batches import sample_of_each
 
 
@@ -89,3 +90,18 @@ def nearest_vectors(spark: SparkSession, base: str) -> DataFrame:
 def largest_inner_products(spark: SparkSession, base: str) -> DataFrame:
     """Exactly the twenty vectors with the largest inner product for every twentieth vector."""
     return inner_products.search(table(spark, base, "embeddings"), every=20, k=20)
+
+
+def centroid_clusters(spark: SparkSession, base: str) -> DataFrame:
+    """The one of sixteen centroids that each vector of 64 components ends at."""
+    return centroids.cluster(table(spark, base, "embeddings"))
+
+
+def whitened_vectors(spark: SparkSession, base: str) -> DataFrame:
+    """Every vector on the eight leading principal components, at unit variance; deviations must fit 64 bits."""
+    return whitening.whiten(table(spark, base, "embeddings")).withColumn("deviation", F.col("deviation").cast("long"))
+
+
+def byte_bpe_digests(spark: SparkSession, base: str) -> DataFrame:
+    """Token count, and digests of the byte-level ids and of the decoded bytes, of every document."""
+    return byte_bpe.encode_documents(table(spark, base, "documents"), byte_bpe.rank_file())

@@ -1,7 +1,9 @@
-"""Reading vectors from Arrow batches, shared by the two vector searches."""
+"""Reading vectors from Arrow batches and adding up over them, shared by the operators on vectors."""
 
 from __future__ import annotations
 
+from collections.abc import Callable, Iterator
+
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
@@ -42,3 +44,38 @@ def packed(matrix: np.ndarray) -> list[bytes]:
 def unpacked(column: pa.ChunkedArray, kind: type = np.float64) -> np.ndarray:
     """The rows that ``packed`` made."""
     return np.frombuffer(b"".join(column.to_pylist()), kind).reshape(len(column), -1)
+
+
+def whole(vectors: DataFrame, scale: int, shift: int = 0, limit: int = 1 << 31) -> DataFrame:
+    """``(vec_id, vector)``: every component x as the integer floor(scale * x) + shift.
+
+    Vectors that are null, empty or hold null or non-finite components are left out.  A result of ``limit`` or
+    more in size is an error, as sums and products of such numbers would not fit 64 bits.
+    """
+    rows = vectors.select(F.col("vec_id").cast("long").alias("vec_id"), F.col("embedding").cast("array<double>").alias("x"))
+    rows = rows.filter((F.size("x") > 0) & F.forall("x", lambda x: x.isNotNull() & (F.abs(x) < float("inf"))))
+    number = lambda x: F.floor(x * F.lit(float(scale))) + F.lit(shift)
+    fits = F.forall("x", lambda x: F.abs(x) * F.lit(float(scale)) < F.lit(float(limit - abs(shift))))
+    return rows.select("vec_id", F.when(fits, F.transform("x", number)).otherwise(
+        F.raise_error(F.concat(F.lit("components too large in vector "), F.col("vec_id").cast("string")))).alias("vector"))
+
+
+def matrix(column: pa.Array) -> np.ndarray:
+    """Lists of one length as the rows of a matrix."""
+    return column.flatten().to_numpy(zero_copy_only=False).reshape(len(column), -1)
+
+
+def total(rows: DataFrame, part: Callable[[pa.RecordBatch], np.ndarray], kind: str = "double") -> np.ndarray:
+    """The sum of the flat arrays ``part(batch)`` over all batches: added up within tasks first, then by position.
+
+    Only the sum itself reaches the driver, so its size must not depend on the number of rows.
+    """
+    dtype = np.int64 if kind == "long" else np.float64
+
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        mine = sum((part(batch) for batch in batches if batch.num_rows), start=np.zeros(1, np.int64))
+        yield pa.RecordBatch.from_arrays([pa.array([mine.astype(dtype)])], ["part"])
+
+    sums = rows.mapInArrow(run, f"part array<{kind}>").select(F.posexplode("part").alias("at", "value")).groupBy("at").agg(
+        F.sum("value").alias("value")).orderBy("at").toArrow()
+    return sums["value"].to_numpy()
