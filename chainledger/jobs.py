@@ -14,9 +14,10 @@ from pyspark.sql import DataFrame, SparkSession
 
 from chainledger import schemas
 from chainledger.config import PlatformConfig, load_config
-from chainledger.operators import activity, approx, cohorts, graph, models, prices as price_ops, tags, treasury, wallets
+from chainledger.operators import (
+    activity, approx, audit, cohorts, graph, models, prices as price_ops, tags, treasury, valuation, wallets)
 from chainledger.operators.common import lowered
-from chainledger.plans import ingest, publish, reports
+from chainledger.plans import ingest, publish, refresh, reports
 from chainledger.session import fresh_dir, use_utc
 from chainledger.sources import blocks, tables
 from chainledger.sources.tables import read_table, table_path
@@ -377,6 +378,11 @@ def wallet_pagerank(spark: SparkSession, base: str) -> DataFrame:
     return graph.wallet_pagerank(Ledger(spark, base).tx)
 
 
+def wallet_pagerank_personalized(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return graph.wallet_pagerank_personalized(led.tx, led.cfg)
+
+
 def treasury_flow_reach(spark: SparkSession, base: str) -> DataFrame:
     led = Ledger(spark, base)
     return graph.treasury_flow_reach(led.traces, led.cfg)
@@ -428,3 +434,32 @@ def publish_reports(spark: SparkSession, base: str, out_root: str | None = None)
     led = Ledger(spark, base)
     built = publish.build_reports(spark, led.tx, led.traces, led.transfers, led.prices, led.cfg)
     return publish.publish_reports(spark, built, out_root or fresh_dir(spark, "reports"))
+
+
+def refresh_platform(spark: SparkSession, base: str, out: str | None = None) -> DataFrame:
+    """Clean the ledger tables into ``out`` and run the six platform reports on them."""
+    led = Ledger(spark, base)
+    return refresh.refresh_platform(spark, base, out or fresh_dir(spark, "platform"), led.cfg)
+
+
+# --------------------------------------------------------- several tables
+
+def platform_income_monthly(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return valuation.platform_income_monthly(led.traces, led.prices, led.cfg)
+
+
+def treasury_value_daily(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return valuation.treasury_value_daily(led.traces, led.transfers, led.prices, treasury.holdings_frame(spark, led.cfg), led.cfg)
+
+
+def ledger_consistency_audit(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return audit.ledger_consistency_audit(
+        led.tx, led.traces, led.transfers, led.raw("receipts").unionByName(led.raw("archived_receipts")))
+
+
+def address_profiles(spark: SparkSession, base: str) -> DataFrame:
+    led = Ledger(spark, base)
+    return audit.address_profiles(led.tx, led.traces, led.transfers, led.raw("watchlist"), led.raw("address_tags"), led.cfg)

@@ -7,6 +7,7 @@ folder), so a lost executor recomputes one iteration, not the whole chain.
 
 from __future__ import annotations
 
+from functools import reduce
 from itertools import count
 
 from pyspark.sql import DataFrame
@@ -87,55 +88,71 @@ def funding_clusters(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
 # ------------------------------------------------------------------ PageRank
 
 def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-5,
-             check_every: int = 5) -> DataFrame:
-    """PageRank of a weighted directed graph ``(src, dst, w)``; dangling mass is spread evenly.
+             check_every: int = 5, restart: DataFrame | None = None) -> DataFrame:
+    """PageRank of a weighted directed graph ``(src, dst, w)``; restarts and dangling mass are spread evenly.
+
+    With ``restart`` (one row per ``node``) they go only to those nodes, which
+    belong to the graph even without edges; ranks then tell how close a node is
+    to them, and are exactly 0 where no path leads.
 
     Ranks are exact to a relative change of ``tol`` in the last step.
     ``extra_nodes`` (column ``node``) adds nodes that have no edges at all.
     Power iteration: each step is one join of the rank vector with the edge
-    list on ``src`` and one aggregation by ``dst``.  The dangling mass of a
-    step is a single number, computed by a global sum and applied as a literal.
+    list on ``src`` and one aggregation by ``dst``.  The node table knows which
+    nodes have no outgoing edges, so their mass, a single number, is a sum over
+    the ranks at hand.  A step reads only checkpoints: nodes, links and ranks.
     """
-    ends = edges.select(F.col("src").alias("node")).unionByName(edges.select(F.col("dst").alias("node")))
-    if extra_nodes is not None:
-        ends = ends.unionByName(extra_nodes.select("node"))
-    nodes = _cut(ends.distinct())
-    n = nodes.count()
-    if n == 0:
-        return nodes.withColumn("rank", F.lit(None).cast("double"))
+    sides = [edges.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
+             edges.select(F.col("dst").alias("node"), F.lit(True).alias("dangling"))]
+    sides += [more.select("node", F.lit(True).alias("dangling")) for more in (extra_nodes, restart) if more is not None]
+    nodes = reduce(DataFrame.unionByName, sides).groupBy("node").agg(F.min("dangling").alias("dangling"))
+    if restart is None:
+        nodes = _cut(nodes.withColumn("_in", F.lit(True)))
+    else:
+        nodes = _cut(nodes.join(restart.select("node", F.lit(True).alias("_in")), "node", "left"))
+    starts = nodes.filter("_in").count()
+    if starts == 0:
+        return nodes.select("node", F.lit(None if restart is None else 0.0).cast("double").alias("rank"))
+    share = F.when(F.col("_in"), F.lit(1.0 / starts)).otherwise(F.lit(0.0))
     out = edges.groupBy("src").agg(F.sum("w").alias("out_w")).filter(F.col("out_w") > 0)
     links = _cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    has_out = out.select(F.col("src").alias("node"))
-    rank = _cut(nodes.withColumn("rank", F.lit(1.0 / n)))
-    base = (1.0 - damping) / n
+    nodes = _cut(nodes.select("node", "dangling", share.alias("restart")))
+    rank = nodes.withColumn("rank", F.col("restart"))
     for i in count(1):
-        dangling = rank.join(has_out, "node", "left_anti").agg(F.sum("rank")).first()[0] or 0.0
+        dangling = rank.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
         contrib = rank.join(links, rank["node"] == links["src"]).groupBy("dst").agg(
             F.sum(F.col("rank") * F.col("share")).alias("c"))
+        old = rank.select("node", F.col("rank").alias("old"))
         new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-            "node", (F.lit(base + damping * dangling / n) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)))
+            "node", "dangling", "restart",
+            (F.col("restart") * F.lit(1.0 - damping + damping * dangling) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)))
             .alias("rank"))
-        new = _cut(new)
+        rank = _cut(new)
         if i % check_every == 0:
-            delta = new.join(rank.withColumnRenamed("rank", "old"), "node").agg(
-                F.max(F.abs(F.col("rank") - F.col("old")) / F.col("old")).alias("x")).first()["x"]
-            rank = new
-            if delta is not None and delta < tol:
+            change = F.when(F.col("old") > 0, F.abs(F.col("rank") - F.col("old")) / F.col("old")).when(F.col("rank") > 0, F.lit(1.0))
+            delta = rank.join(old, "node").agg(F.max(change)).first()[0]
+            if delta is None or delta < tol:
                 break
-        else:
-            rank = new
-    return rank
+    return rank.select("node", "rank")
+
+
+def _transaction_graph(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
+    """Edges of successful transactions, weighted by distinct hashes, and the senders of contract creations."""
+    t = once(tx.filter(F.col("success")).select("tx_hash", "from_address", "to_address"), TX_KEY)
+    edges = _cut(t.groupBy(F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(
+        F.count(F.lit(1)).cast("double").alias("w")))
+    return edges.filter(F.col("dst").isNotNull()), edges.filter(F.col("dst").isNull()).select(F.col("src").alias("node"))
 
 
 def wallet_pagerank(tx: DataFrame) -> DataFrame:
     """PageRank over successful transactions, edges weighted by distinct hashes."""
-    t = once(tx.filter(F.col("success")).select("tx_hash", "from_address", "to_address"), TX_KEY)
-    edges = t.filter(F.col("to_address").isNotNull()).groupBy(
-        F.col("from_address").alias("src"), F.col("to_address").alias("dst")).agg(
-        F.count(F.lit(1)).cast("double").alias("w"))
-    # Senders of contract creations only (no recipient) are nodes without edges.
-    isolated = t.filter(F.col("to_address").isNull()).select(F.col("from_address").alias("node"))
-    return pagerank(edges, isolated).select(F.col("node").alias("address"), "rank")
+    return pagerank(*_transaction_graph(tx)).select(F.col("node").alias("address"), "rank")
+
+
+def wallet_pagerank_personalized(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
+    """PageRank restarted at the treasury: how close each address is to platform money."""
+    treasury = tx.sparkSession.createDataFrame([(w,) for w in cfg.treasury_wallets], "node string")
+    return pagerank(*_transaction_graph(tx), restart=treasury).select(F.col("node").alias("address"), "rank")
 
 
 # ------------------------------------------------------------- bounded reach

@@ -123,23 +123,22 @@ def revenue_by_day_contract(traces: DataFrame, prices: DataFrame, cfg: PlatformC
 
 # ------------------------------------------------------------- holdings
 
-def holding_flows(traces: DataFrame, transfers: DataFrame, holdings: DataFrame) -> DataFrame:
-    """Per holding: raw amounts and rows received by its inflow wallet and sent by its outflow wallet.
+def holding_movements(traces: DataFrame, transfers: DataFrame, holdings: DataFrame, *carried: str) -> DataFrame:
+    """``(token, dir, amount)`` and the ``carried`` columns: what inflow wallets received (1) and outflow wallets sent (-1).
 
     Native flows are successful traces; token flows are transfers of the
     holding's contract, any status.  Each side is an equi-join of the scan
     with the (small, checked) holdings table on wallet and contract.
     """
-    h = F.broadcast(holdings)
     native_h = holdings.filter(F.col("contract_address").isNull())
     token_h = holdings.filter(F.col("contract_address").isNotNull())
     in_wallets = [r[0] for r in holdings.select("inflow_wallet").distinct().collect()]
     out_wallets = [r[0] for r in holdings.select("outflow_wallet").distinct().collect()]
     touch = in_list(F.col("to_address"), in_wallets) | in_list(F.col("from_address"), out_wallets)
     t = once(traces.filter(F.col("success") & touch)
-             .select("tx_hash", "trace_address", "from_address", "to_address", "value_raw"), TRACE_KEY)
+             .select("tx_hash", "trace_address", "from_address", "to_address", "value_raw", *carried), TRACE_KEY)
     x = once(transfers.filter(touch).select("tx_hash", "evt_index", "contract_address", "from_address",
-                                            "to_address", "amount_raw"), TRANSFER_KEY)
+                                            "to_address", "amount_raw", *carried), TRANSFER_KEY)
     # Each row can play two roles: received by its to_address, sent by its
     # from_address.  Both roles come from one explode, and one join with the
     # holdings' (wallet, direction) roles keeps the ones that matter, so each
@@ -153,12 +152,19 @@ def holding_flows(traces: DataFrame, transfers: DataFrame, holdings: DataFrame)
         return h.select("token", *extra, F.col("inflow_wallet").alias("wallet"), F.lit(1).alias("dir")).unionByName(
             h.select("token", *extra, F.col("outflow_wallet").alias("wallet"), F.lit(-1).alias("dir")))
 
-    native_ev = t.select(F.explode(roles).alias("r"), F.col("value_raw").alias("amount")).select("r.*", "amount")
-    token_ev = x.select("contract_address", F.explode(roles).alias("r"), F.col("amount_raw").alias("amount")).select(
-        "contract_address", "r.*", "amount")
-    ev = native_ev.join(F.broadcast(role_table(native_h)), ["wallet", "dir"]).select("token", "dir", "amount") \
+    native_ev = t.select(F.explode(roles).alias("r"), F.col("value_raw").alias("amount"), *carried).select("r.*", "amount", *carried)
+    token_ev = x.select("contract_address", F.explode(roles).alias("r"), F.col("amount_raw").alias("amount"), *carried).select(
+        "contract_address", "r.*", "amount", *carried)
+    columns = ("token", "dir", "amount", *carried)
+    return native_ev.join(F.broadcast(role_table(native_h)), ["wallet", "dir"]).select(*columns) \
         .unionByName(token_ev.join(F.broadcast(role_table(token_h, "contract_address")),
-                                   ["contract_address", "wallet", "dir"]).select("token", "dir", "amount"))
+                                   ["contract_address", "wallet", "dir"]).select(*columns))
+
+
+def holding_flows(traces: DataFrame, transfers: DataFrame, holdings: DataFrame) -> DataFrame:
+    """Per holding: raw amounts and rows received by its inflow wallet and sent by its outflow wallet."""
+    h = F.broadcast(holdings)
+    ev = holding_movements(traces, transfers, holdings)
     sums = ev.groupBy("token").agg(
         F.sum(F.when(F.col("dir") == 1, F.col("amount"))).alias("received_raw"),
         F.sum(F.when(F.col("dir") == -1, F.col("amount"))).alias("sent_raw"),

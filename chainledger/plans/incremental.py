@@ -17,7 +17,7 @@ from chainledger.operators.common import TRACE_KEY, TX_KEY, interactions, once
 from chainledger.operators.prices import midnight_ticks
 from chainledger.sources.tables import in_list
 from chainledger.streaming.jobs import WALLET_ACTIVITY_STATE, WALLET_DAY_STATE, wallets_from_days
-from chainledger.streaming.snapshots import AppendTable, SnapshotTable
+from chainledger.streaming.snapshots import BUCKETS, AppendTable, SnapshotTable
 
 
 class WalletActivityTable:
@@ -29,8 +29,8 @@ class WalletActivityTable:
     """
 
     def __init__(self, spark: SparkSession, root: str):
-        self.days = SnapshotTable(spark, f"{root}/_wallet_days", WALLET_DAY_STATE)
-        self.wallets = SnapshotTable(spark, f"{root}/wallets", WALLET_ACTIVITY_STATE)
+        self.days = SnapshotTable(spark, f"{root}/_wallet_days", WALLET_DAY_STATE, BUCKETS)
+        self.wallets = SnapshotTable(spark, f"{root}/wallets", WALLET_ACTIVITY_STATE, BUCKETS)
 
     def merge(self, version: int, tx: DataFrame, cfg: PlatformConfig) -> None:
         level1 = interactions(tx, cfg).groupBy(

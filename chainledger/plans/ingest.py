@@ -17,7 +17,7 @@ from chainledger.config import PlatformConfig
 from chainledger.functions.amounts import native, utc_day
 from chainledger.functions.hexnum import hex_to_long
 from chainledger.functions.ranking import global_row_number
-from chainledger.session import cut_lineage, fresh_dir
+from chainledger.session import cut_lineage, exists, fresh_dir
 from chainledger.sources.blocks import SQL_DECODED, block_quarantine, decoded_transactions
 from chainledger.sources.tables import in_list
 
@@ -44,9 +44,7 @@ def filter_watchlist(decoded: DataFrame, cfg: PlatformConfig) -> DataFrame:
 
 def ensure_target(spark: SparkSession, path: str) -> None:
     """Create an empty stored-transactions table at ``path`` if there is none."""
-    jvm_path = spark._jvm.org.apache.hadoop.fs.Path(path)
-    fs = jvm_path.getFileSystem(spark._jsc.hadoopConfiguration())
-    if not fs.exists(jvm_path):
+    if not exists(spark, path):
         spark.createDataFrame([], schemas.STORED_TRANSACTIONS).write.parquet(path)
 
 

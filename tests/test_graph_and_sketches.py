@@ -12,6 +12,7 @@ import numpy as np
 import pytest
 
 from chainledger import jobs
+from chainledger.operators import graph
 from tests.conftest import data_root, duck, odd_dir
 
 
@@ -67,6 +68,23 @@ def test_pagerank_matches_dense_power_iteration(spark, base):
         assert abs(got[a] - v) <= 1e-3 * v
 
 
+def test_restarted_pagerank_solves_its_equation(spark):
+    links = [("a", "b", 2.0), ("a", "c", 1.0), ("b", "a", 1.0), ("c", "d", 1.0), ("x", "a", 5.0), ("x", "y", 1.0), ("e", "e", 1.0), ("b", "e", 1.0)]
+    names, starts = sorted("abcdexyzt"), ["a", "t"]  # d, y, z and t have no way out; no path leads to x, y and z
+    edges = spark.createDataFrame(links, "src string, dst string, w double")
+    node = lambda rows: spark.createDataFrame([(n,) for n in rows], "node string")
+    got = {r.node: r["rank"] for r in graph.pagerank(edges, node("z"), restart=node(starts)).collect()}
+    w = np.zeros((9, 9))
+    for s, d, x in links:
+        w[names.index(s), names.index(d)] = x
+    s = np.array([0.5 if n in starts else 0.0 for n in names])
+    out = w.sum(1)
+    step = np.where(out[:, None] > 0, w / np.maximum(out[:, None], 1), s[None])
+    exp = np.linalg.solve(np.eye(9) - 0.85 * step.T, 0.15 * s)
+    assert abs(sum(got.values()) - 1) < 1e-9 and [n for n in names if got[n] == 0] == ["x", "y", "z"]
+    assert np.allclose([got[n] for n in names], exp, rtol=1e-3)
+
+
 @pytest.mark.parametrize("base", BASES, ids=os.path.basename)
 def test_funding_clusters_match_union_find(spark, base):
     con = duck(base)

@@ -12,8 +12,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from chainledger import jobs
-from chainledger.operators import activity, approx, cohorts, graph, prices, tags, treasury, wallets
-from chainledger.plans import ingest, publish, reports
+from chainledger.operators import activity, approx, audit, cohorts, graph, prices, tags, treasury, valuation, wallets
+from chainledger.plans import ingest, publish, refresh, reports
 from chainledger.session import fresh_dir
 from chainledger.sources import blocks, tables
 from chainledger.sources.tables import read_table
@@ -79,6 +79,11 @@ CASES = {
     "treasury_flow_reach": graph.TREASURY_FLOW_REACH_SQL,
     "gas_price_daily_stats": approx.GAS_PRICE_DAILY_STATS_SQL,
     "publish_reports": publish.PUBLISH_REPORTS_SQL,
+    "platform_income_monthly": valuation.PLATFORM_INCOME_MONTHLY_SQL,
+    "treasury_value_daily": valuation.TREASURY_VALUE_DAILY_SQL,
+    "ledger_consistency_audit": audit.LEDGER_CONSISTENCY_AUDIT_SQL,
+    "address_profiles": audit.ADDRESS_PROFILES_SQL,
+    "refresh_platform": refresh.REFRESH_PLATFORM_SQL,
 }
 
 
