@@ -10,7 +10,7 @@ from __future__ import annotations
 import random
 
 MARK = "is-content"
-PAGES = 400
+PAGES = 600
 
 
 def _words(r: random.Random, low: int, high: int) -> str:
@@ -24,7 +24,9 @@ def _words(r: random.Random, low: int, high: int) -> str:
 def _article(r: random.Random) -> str:
     """Headings, paragraphs, lists and quotes, all marked; now and then an advert or a share bar between them."""
     c = f'class="{MARK}"'
-    parts = [f"<h1 {c}>{_words(r, 2, 9)}</h1>"] if r.random() < 0.9 else []
+    title = f"<h1 {c}>{_words(r, 2, 9)}</h1>"
+    parts = [r.choice([title, title, title, f"<header {c}>{title}</header>", f"<header {c}>{title}<p {c}>{_words(r, 2, 20)}</p></header>",
+                       f"<h2 {c}>{_words(r, 2, 9)}</h2>", "", ""])]
     if r.random() < 0.25:
         parts.append(f'<div class="{r.choice(["share-bar", "social", "byline-share"])}"><a href="#">{_words(r, 1, 2)}</a> <a href="#">{_words(r, 1, 1)}</a></div>')
     for _ in range(r.choice([1, 1, 2, 3, 5, 9])):
@@ -57,7 +59,7 @@ def _other(r: random.Random, kind: str) -> str:
         return r.choice([f"<nav><ul>{links}</ul></nav>", f'<div class="menu"><ul>{links}</ul></div>', f'<ul id="main-nav">{links}</ul>',
                          f'<div role="navigation">{links}</div>', f'<div class="breadcrumbs"><a href="/">{_words(r, 1, 2)}</a> &gt; {_words(r, 1, 2)}</div>'])
     if kind == "header":
-        return r.choice([f"<header><p>{_words(r, 1, 5)}</p></header>", f'<div id="header"><h2>{_words(r, 1, 3)}</h2><p>{text}</p></div>',
+        return r.choice([f"<header><p>{_words(r, 1, 5)}</p></header>", f"<header><h1>{_words(r, 1, 3)}</h1></header>", f'<div id="header"><h2>{_words(r, 1, 3)}</h2><p>{text}</p></div>',
                          f'<div class="masthead">{text}</div>', f"<header><h1>{_words(r, 1, 3)}</h1><nav><ul>{links}</ul></nav></header>"])
     if kind == "footer":
         return r.choice([f"<footer>&copy; {text}</footer>", f'<div class="footer"><p>&copy; {text}</p><ul>{links}</ul></div>',
@@ -93,5 +95,10 @@ def labelled_pages(number: int = PAGES, seed: int = 7) -> list[str]:
         inside = _other(r, "comments") if r.random() < 0.35 else ""
         before = "".join(_other(r, k) for k in ("notice", "header", "menu", "advert", "newsletter") if r.random() < 0.5)
         after = "".join(_other(r, k) for k in ("side", "related", "comments", "advert", "newsletter", "footer") if r.random() < 0.45)
+        if r.random() < 0.35:  # layouts that name nothing
+            around = r.choice(['<article class="{m}">{a}</article>{i}', '<main class="{m}">{a}</main>{i}', '<div class="{m}">{a}</div>{i}',
+                               '<div><div class="{m}">{a}</div></div>{i}', '<section class="{m}">{a}</section>{i}', "{a}{i}"])
+            before = "".join(_other(r, k) for k in ("header", "menu") if r.random() < 0.5)
+            after = _other(r, "footer") if r.random() < 0.5 else ""
         pages.append(f"<html><head><title>{_words(r, 1, 5)}</title></head><body>{before}{around.format(m=MARK, a=_article(r), i=inside)}{after}</body></html>")
     return pages

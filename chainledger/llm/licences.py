@@ -1,10 +1,12 @@
 """Licence notices in documents: a trained paragraph classifier, confirmed against templates.
 
 A multinomial logistic regression over hashed words and word pairs tells
-licence families apart from each other and from other text.  Its confidence is
-calibrated on paragraphs it wasn't fitted on.  A prediction counts as confirmed
-when the paragraph holds most word pairs of one of the family's templates.
-Everything runs as built-in DataFrame and ML operations.
+licence families apart, from notices of other licences and from text that is no
+notice.  Its confidence is calibrated on paragraphs it wasn't fitted on, and a
+notice whose family stays doubtful is ``unknown``.  A family counts as confirmed
+when the paragraph holds most word pairs of one of its templates, and of those
+that no other family uses.  Every paragraph is scored.  Everything runs as
+built-in DataFrame and ML operations.
 """
 
 from __future__ import annotations
@@ -21,9 +23,10 @@ from chainledger.session import cut_lineage
 
 #: Documents whose paragraphs serve as examples of other text.
 OTHER_DOCUMENTS = 200
-UNKNOWN = "unknown"
-#: Share of a template's word pairs that confirms a prediction.
-CONFIRMED = 0.6
+#: Notices of licences without templates, and text that is no notice.
+UNKNOWN, OTHER = "unknown", "other"
+#: Share of a template's word pairs that confirms a prediction, and the confidence that gives a notice its family.
+CONFIRMED, SURE = 0.6, 0.5
 
 #: Usual notices of each family.
 TEMPLATES = {
@@ -41,7 +44,8 @@ TEMPLATES = {
     "LGPL": ["Licensed under the GNU Lesser General Public License.", "SPDX-License-Identifier: LGPL-2.1-or-later",
              "This library is free software; you can redistribute it under the terms of the GNU Lesser General Public License."],
     "BSD": ["Released under the BSD License.", "Licensed under the 3-clause BSD license.", "SPDX-License-Identifier: BSD-3-Clause",
-            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met."],
+            "Redistribution and use in source and binary forms, with or without modification, are permitted provided that the following conditions are met.",
+            "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file."],
     "MPL-2.0": ["This Source Code Form is subject to the terms of the Mozilla Public License, version 2.0.",
                 "SPDX-License-Identifier: MPL-2.0", "Licensed under the Mozilla Public License 2.0."],
     "CC-BY": ["Licensed under CC BY 4.0.", "This work is licensed under a Creative Commons Attribution 4.0 International License."],
@@ -49,15 +53,27 @@ TEMPLATES = {
     "CC-BY-NC": ["Licensed under CC BY-NC 4.0.", "This work is licensed under a Creative Commons Attribution-NonCommercial 4.0 International License."],
     "CC0": ["Released under CC0 1.0.", "To the extent possible under law, the author has waived all copyright and related rights to this work.",
             "This work is dedicated to the public domain under CC0."],
-    UNKNOWN: ["The committee granted permission to build the bridge last year.", "Her driving license expired in March.",
+    UNKNOWN: [
+        "Permission to use, copy, modify, and distribute this software for any purpose with or without fee is hereby granted, provided that the above copyright notice and this permission notice appear in all copies.",
+        "This software is provided as-is, without any express or implied warranty. Permission is granted to anyone to use this software for any purpose.",
+        "This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License as published by the Free Software Foundation, either version 3 of the License.",
+        "Licensed under the GNU Affero General Public License, version 3.", "Licensed under the AGPL v3.",
+        "Everyone is permitted to copy and distribute verbatim or modified copies of this license document."],
+    OTHER: ["The committee granted permission to build the bridge last year.", "Her driving license expired in March.",
               "All rights reserved.", "Copyright 2020 by the author.", "The public library is free and open to any person.",
               "Version 2.0 of the software adds a new menu.", "A general strike was called by the foundation.",
               "He is licensed to practise medicine.", "The warranty covers parts and labour for two years.",
               "They left without permission and without restriction.", "The terms of the contract were read in public.",
               "See the license file for details.", "Use of this site is subject to the terms of service."],
 }
-#: Every notice of a family holds one of these; paragraphs without them aren't scored.
-SIGNS = r"(?i)licen[cs]|copyright|permission|redistribut|public domain|\bcc0\b"
+#: Names that stand for any licence without templates; the first are real, the last made up.
+ELSEWHERE = ["Eclipse Public", "Boost Software", "Artistic", "Academic Free", "Common Development and Distribution", "European Union Public",
+             "Affero General Public", "Zlib", "Meridian Public", "Harbour Software", "Open Quorum", "Tamarind"]
+PHRASES = ["Licensed under the {} License.", "Licensed under the {} License 2.0.", "Released under the {} License.",
+           "Distributed under the {} License, Version 1.0.", "This work is licensed under the {} License, version 3.",
+           "This Source Code Form is subject to the terms of the {} License, version 2.0.", "This software is released under the {} license."]
+#: Paragraphs end at blank lines and at lines that end a sentence, so hard-wrapped lines stay together.
+BREAK = r"(?<=[.!?:;])[ \t\r]*\n+|\n\s*\n"
 
 
 def _words(text: Column | str) -> Column:
@@ -70,14 +86,15 @@ def _pairs(words: str) -> Column:
 
 
 def _featured(paragraphs: DataFrame) -> DataFrame:
-    named = paragraphs.withColumn("words", _words("paragraph")).withColumn("pairs", F.array_distinct(_pairs("words")))
+    named = paragraphs.withColumn("words", _words("paragraph")).withColumn("pairs", _pairs("words"))
     return HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 12, binary=True).transform(
         named.withColumn("grams", F.concat("words", "pairs")))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
-    """``(family, paragraph)``, a few dozen rows."""
-    return spark.createDataFrame([(f, t) for f, ts in TEMPLATES.items() for t in ts], "family string, paragraph string")
+    """``(family, paragraph)``, a few dozen rows and the phrases for licences without templates."""
+    rows = [(f, t) for f, ts in TEMPLATES.items() for t in ts] + [(UNKNOWN, p.format(n)) for n in ELSEWHERE for p in PHRASES]
+    return spark.createDataFrame(rows, "family string, paragraph string")
 
 
 def fit(spark: SparkSession, other: DataFrame) -> tuple[LogisticRegressionModel, IsotonicRegressionModel]:
@@ -94,7 +111,7 @@ def fit(spark: SparkSession, other: DataFrame) -> tuple[LogisticRegressionModel,
         F.col("way") == 6, F.concat(F.lit("note: "), F.col("paragraph"), F.lit(" see below"))).otherwise(F.concat_ws(" ", F.filter(
             words, lambda w, k: (F.size(words) < 8) | (k % 5 != F.col("way") - 1)))))
     rows = cut_lineage(_featured(varied.unionByName(other.select(
-        F.lit(UNKNOWN).alias("family"), "paragraph", F.pmod(F.xxhash64("paragraph"), F.lit(7)).cast("int").alias("way"))))
+        F.lit(OTHER).alias("family"), "paragraph", F.pmod(F.xxhash64("paragraph"), F.lit(7)).cast("int").alias("way"))))
         .select("features", "way", label[F.col("family")].alias("label")).coalesce(2))
     # Ways 4 and 5 are held out for the calibration.
     model = LogisticRegression(regParam=0.002, elasticNetParam=0.3, maxIter=25).fit(rows.filter(~F.col("way").isin(4, 5)))
@@ -112,23 +129,30 @@ def _scored(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
 def scan(documents: DataFrame) -> DataFrame:
     """Licence notices: ``(doc_id, paragraph_no, family, confidence, template_share, confirmed, paragraph)``.
 
-    A row for each paragraph (line) that the classifier gives a family; text
-    that fits none is ``unknown`` and left out.  A null or empty text has no
-    paragraphs, and repeated rows give repeated results.
+    A row for each paragraph that the classifier takes for a notice.  ``family``
+    is ``unknown`` for licences without templates and where the calibrated
+    ``confidence`` is low; these are never confirmed.  A null or empty text has
+    no notices, and repeated rows give repeated results.
     """
     spark = documents.sparkSession
     rows = documents.select(F.col("doc_id").cast("long"), "text")
-    paragraphs = rows.filter(F.col("text").rlike(SIGNS)).select("doc_id", F.posexplode(F.split("text", r"\n+")).alias(
-        "paragraph_no", "paragraph")).filter(F.col("paragraph").rlike(SIGNS))
-    other = bounded_sample(rows, "doc_id", OTHER_DOCUMENTS).select(F.explode(F.split("text", r"\n+")).alias("paragraph")).filter(
-        ~F.col("paragraph").rlike(SIGNS))
+    pieces = F.split("text", BREAK)
+    # Ordinary text to learn from; a notice in it is too rare to matter, and words of law keep it out all the same.
+    other = bounded_sample(rows, "doc_id", OTHER_DOCUMENTS).select(F.explode(pieces).alias("paragraph")).filter(
+        ~F.lower("paragraph").rlike("licen[cs]e|permission|redistribut|public domain"))
     model, rate = fit(spark, other)
     families = F.array(*map(F.lit, TEMPLATES))
-    found = rate.transform(_scored(model, _featured(paragraphs)).withColumn(
-        "family", F.element_at(families, F.col("prediction").cast("int") + 1)).filter(F.col("family") != UNKNOWN))
-    known = _templates(spark).filter(F.col("family") != UNKNOWN).withColumn("words", _words("paragraph")).withColumn(
-        "pairs", _pairs("words")).groupBy("family").agg(F.collect_list("pairs").alias("templates"))  # a row for each family
-    held = F.array_max(F.transform("templates", lambda t: F.size(F.array_intersect(t, "pairs")) / F.size(t)))
-    return found.join(F.broadcast(known), "family").withColumn("template_share", held).select(
+    scored = _scored(model, _featured(rows.select("doc_id", F.posexplode(pieces).alias("paragraph_no", "paragraph"))))
+    notices = rate.transform(scored.withColumn("guess", F.element_at(families, F.col("prediction").cast("int") + 1)).filter(
+        F.col("guess") != OTHER)).withColumn("family", F.when(F.col("confidence") >= SURE, F.col("guess")).otherwise(UNKNOWN))
+    pairs = _templates(spark).filter(~F.col("family").isin(UNKNOWN, OTHER)).withColumn("words", _words("paragraph")).select(
+        "family", F.array_distinct(_pairs("words")).alias("template"))
+    own = pairs.select("family", F.explode("template").alias("pair")).distinct().groupBy("pair").agg(
+        F.count("*").alias("n"), F.first("family").alias("family")).filter("n = 1").groupBy("family").agg(F.collect_list("pair").alias("own"))
+    known = pairs.join(own, "family").groupBy("family").agg(  # a row for each family
+        F.collect_list(F.struct("template", F.array_intersect("template", "own").alias("own"))).alias("templates"))
+    share = lambda part: F.size(F.array_intersect(part, "pairs")) / F.greatest(F.size(part), F.lit(1))
+    held = F.array_max(F.transform("templates", lambda t: F.least(share(t["template"]), share(t["own"]))))
+    return notices.join(F.broadcast(known), "family", "left").withColumn("template_share", F.coalesce(held, F.lit(0.0))).select(
         "doc_id", "paragraph_no", "family", "confidence", "template_share",
         (F.col("template_share") >= CONFIRMED).alias("confirmed"), "paragraph")

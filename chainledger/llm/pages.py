@@ -10,7 +10,8 @@ are fitted on labelled pages by the gradient of the exact likelihood.
 from __future__ import annotations
 
 import re
-from functools import cache
+from collections import Counter
+from functools import lru_cache
 from html.parser import HTMLParser
 
 import numpy as np
@@ -46,8 +47,10 @@ NAMES = {
     "comments": "comment comments reply replies respond disqus discussion feedback reviews",
     "content": "content article post entry story body main text prose",
 }
+#: Those of them that speak against content.
+OTHER = frozenset(k for k, name in enumerate(NAMES) if name != "content")
 SHORT = 4
-FEATURES = 1 + len(TAGS) + 1 + len(NAMES) + 9
+FEATURES = 1 + len(TAGS) + 1 + len(NAMES) + 17
 #: Kinds of parent and child: plain, the child sets itself apart, inline child.
 RELATIONS = 3
 
@@ -59,6 +62,7 @@ class Tree(HTMLParser):
         super().__init__(convert_charrefs=True)
         self.tags, self.parents, self.names = ["html"], [-1], [""]
         self.open, self.block, self.hidden = [0], 0, 0
+        self.count: Counter[str] = Counter()  # open elements by tag, so that nothing is looked for in vain
         self.pieces: list[tuple[int, int, str]] = []
 
     def _end_head(self) -> None:
@@ -74,7 +78,8 @@ class Tree(HTMLParser):
             self.block += 1
         if tag in VOID or tag == "html":
             return
-        for k in range(len(self.open) - 1, 0, -1):
+        ended = any(self.count[name] and tag in tags for name, tags in ENDS.items())
+        for k in range(len(self.open) - 1, 0, -1) if ended else ():
             name = self.tags[self.open[k]]
             if tag in ENDS.get(name, ()):
                 self._close(k)
@@ -85,6 +90,7 @@ class Tree(HTMLParser):
         self.parents.append(self.open[-1])
         self.names.append(" ".join(v for k, v in attrs if k in ("class", "id", "role") and v).lower())
         self.open.append(len(self.tags) - 1)
+        self.count[tag] += 1
         self.hidden += tag in HIDDEN
 
     def handle_startendtag(self, tag: str, attrs: list) -> None:
@@ -92,12 +98,13 @@ class Tree(HTMLParser):
 
     def _close(self, k: int) -> None:
         self.hidden -= sum(self.tags[n] in HIDDEN for n in self.open[k:])
+        self.count.subtract(self.tags[n] for n in self.open[k:])
         del self.open[k:]
 
     def handle_endtag(self, tag: str) -> None:
         if tag not in INLINE:
             self.block += 1
-        for k in range(len(self.open) - 1, 0, -1):
+        for k in range(len(self.open) - 1, 0, -1) if self.count[tag] else ():
             if self.tags[self.open[k]] == tag:
                 self._close(k)
                 return
@@ -108,7 +115,13 @@ class Tree(HTMLParser):
         if self.tags[self.open[-1]] == "head" and data.strip():
             self._end_head()
         if not self.hidden:
-            self.pieces.append((self.open[-1], self.block, data))
+            at = self.open[-1]
+            if self.tags[at] == "body" and data.strip():  # text between a body's elements is a paragraph of its own
+                self.tags.append("p")
+                self.parents.append(at)
+                self.names.append("")
+                at = len(self.tags) - 1
+            self.pieces.append((at, self.block, data))
 
 
 def parse(html: str) -> Tree:
@@ -118,7 +131,7 @@ def parse(html: str) -> Tree:
     return tree
 
 
-@cache
+@lru_cache(100_000)
 def _named(names: str) -> tuple[int, ...]:
     """Which of ``NAMES`` an element's names fall under."""
     parts = set(re.split(r"[^a-z]+", names))
@@ -144,9 +157,14 @@ class Forest:
             for k, _, text in t.pieces:
                 if size := len(text.strip()):
                     own[s + k] += (size, text.count(" ") + 1, size if t.tags[k] == "a" else 0, text.count(". ") + text.rstrip().endswith((".", "!", "?")))
+        direct = own[:, 0] - own[:, 2]
         self.levels = [np.flatnonzero(self.depth == d) for d in range(self.depth.max() + 1)] if n else []
         for level in reversed(self.levels[1:]):  # what an element holds, with its children
             np.add.at(own, self.parents[level], own[level])
+        # Not inside anything that its tag or its names set apart from an article.
+        free = np.array([t not in ("nav", "header", "footer", "aside", "form") and OTHER.isdisjoint(f) for t, f in zip(tags, names)], bool)
+        for level in self.levels[1:]:
+            free[level] &= free[self.parents[level]]
         x = np.zeros((n, FEATURES), np.float32)
         x[:, 0] = 1
         x[np.arange(n), [number.get(t, len(TAGS) + 1) for t in tags]] = 1
@@ -156,8 +174,11 @@ class Forest:
                 x[k, at + f] = 1
         at += len(NAMES)
         size, links = own[:, 0], own[:, 2] / np.maximum(own[:, 0], 1)
+        plain = size - own[:, 2]  # characters outside links, and the element's share of the page's
+        share = plain / np.maximum(np.repeat(plain[self.starts[:-1]], np.diff(self.starts)), 1)
         for k, f in enumerate((size == 0, (size > 0) & (own[:, 1] <= SHORT), size > 100, size > 400, links > 0.3, links > 0.8,
-                               own[:, 3] > 0, own[:, 3] > 3, self.depth > 4)):
+                               own[:, 3] > 0, own[:, 3] > 3, self.depth > 4, share > 0.15, share > 0.4, share > 0.7, share > 0.95,
+                               free & (plain > 0), free & (share > 0.4), direct > 20, free & (direct > 20))):
             x[:, at + k] = f
         self.x = x
         apart = np.array([t in ("nav", "header", "footer", "aside", "form", "article", "main", "section") for t in tags]) | np.array([bool(f) for f in names])

@@ -10,6 +10,7 @@ import random
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from chainledger.llm import (
     bpe, inner_products, jobs, labelled_pages, language, licences, near_duplicates, neighbours, packing, pages, private_data)
@@ -84,8 +85,13 @@ def test_private_data_of_odd_texts(spark):
     assert private_data.masked("to x@y.org") == "to [EMAIL]" and private_data.masked(None) is None
 
 
-def test_main_texts_of_held_out_pages():
-    weights = pages.fit(labelled_pages.labelled_pages(200), 150)
+@pytest.fixture(scope="module")
+def page_weights():
+    return pages.fit(labelled_pages.labelled_pages())
+
+
+def test_main_texts_of_held_out_pages(page_weights):
+    weights = page_weights
     right, held_out = 0, labelled_pages.labelled_pages(80, seed=99)
     for page in held_out:
         tree, blocks = pages.parse(page), {}
@@ -94,12 +100,35 @@ def test_main_texts_of_held_out_pages():
                 blocks.setdefault(block, []).append(text)
         truth = " ".join(t for b in blocks.values() if (t := " ".join("".join(b).split())))
         right += pages.main_texts([page.replace(labelled_pages.MARK, "")], weights) == [truth]
-    assert right >= 68
+    assert right >= 72
     assert pages.main_texts(["", "<p", "<script>x"], weights) == ["", "", ""]
     assert all("</head>" in page for page in held_out)
     assert pages.main_texts([p.replace("</head>", "") for p in held_out], weights) == pages.main_texts(held_out, weights)
 
 
+RIVER = "The river rose again on Monday, and the town closed both of its bridges."
+MARKET = "Nobody was hurt, but the market moved to the square near the old station for a week."
+MENU = '<nav><a href="/">Home</a> <a href="/news">News</a></nav>'
+
+
+@pytest.mark.parametrize("page, text", [
+    (f"{MENU}<article><p>{RIVER}</p></article>", RIVER), (f"{MENU}<main><p>{RIVER}</p><p>{MARKET}</p></main><footer>&copy; Us</footer>", f"{RIVER} {MARKET}"),
+    (f"{MENU}<div><p>{RIVER}</p><p>{MARKET}</p></div>", f"{RIVER} {MARKET}"), (f"<p>{RIVER}<p>{MARKET}", f"{RIVER} {MARKET}"),
+    (f"<div id=page><div>{MENU}</div><div><h2>Flood</h2><p>{RIVER}</p><p>{MARKET}</p></div></div>", f"Flood {RIVER} {MARKET}"),
+    (f"<header><h1>The Example</h1></header><article><header><h1>Flood</h1></header><p>{RIVER}</p></article><aside><p>More</p></aside>", f"Flood {RIVER}"),
+    (f"<table><tr><td><a href=/a>Home</a></td><td><p>{RIVER}</p><p>{MARKET}</p></td></tr></table>", f"{RIVER} {MARKET}"),
+    (f"{MENU}<section><h3>Flood</h3><p>{RIVER}</p><blockquote><p>{MARKET}</p></blockquote></section>", f"Flood {RIVER} {MARKET}"),
+    (f"<div class=content><h1>Flood</h1><p>{RIVER}</p><div class=ad>Buy</div><p>{MARKET}</p></div><div class=comments><p>So true.</p></div>", f"Flood {RIVER} {MARKET}"),
+    (f"{MENU}{RIVER}<br>{MARKET}", f"{RIVER} {MARKET}"), (f"{MENU}<div><div><div><p>{RIVER}</p></div></div></div><form><label>Search</label></form>", RIVER),
+    (f"<main><article><h1>Flood</h1><ul><li>{RIVER}</li><li>{MARKET}</li></ul></article></main><footer><p>Contact</p></footer>", f"Flood {RIVER} {MARKET}")])
+def test_articles_in_layouts_written_by_hand(page_weights, page, text):
+    assert pages.main_texts([f"<html><head><title>T</title></head><body>{page}</body></html>"], page_weights) == [text]
+
+
+def test_elements_left_open_cost_no_search():
+    assert len(pages.parse("<b>" * 30_000 + "x" + "</u>" * 30_000).tags) == 30_001
+
+
 @pytest.mark.parametrize("page, shown", [
     ("<head><title>T</title><body><article>Text</article>", "Text"), ("<head><title>T</title><meta name=a><p>Text", "Text"),
     ("<head><title>T</title> Text", "Text"), ("<head><script>x</script><noscript><img>no</noscript><style>y</style></head><body>Text", "Text")])
@@ -184,11 +213,33 @@ def test_rare_languages_are_learnt_from_large_tables(spark):
     assert jobs.language_model(rows)[0] == ["el", "en", language.UNKNOWN]
 
 
-def test_licences_and_toxicity_on_the_tables(spark):
+def test_notices_of_known_and_other_licences(spark):
+    wrapped = """Permission is hereby granted, free of charge, to any person obtaining a copy
+of this software and associated documentation files (the "Software"), to deal
+in the Software without restriction, including without limitation the rights
+to use, copy, modify, merge, publish, distribute, sublicense, and/or sell
+copies of the Software, subject to the following conditions:"""
+    isc = """Permission to use, copy, modify, and/or distribute this software for any
+purpose with or without fee is hereby granted, provided that the above
+copyright notice and this permission notice appear in all copies."""
+    affero = ("This program is free software: you can redistribute it and/or modify it under the terms of the GNU Affero General Public License "
+              "as published by the Free Software Foundation, either version 3 of the License, or (at your option) any later version.")
+    notices = {
+        "Intro.\nLicensed under the Apache License, Version 2.0.": ("Apache-2.0", True), wrapped: ("MIT", True),
+        "Use of this source code is governed by a BSD-style license that can be found in the LICENSE file.": ("BSD", True),
+        "This work is licensed under the GNU General Public License, version 3.": ("GPL-3.0", True), isc: ("unknown", False), affero: ("unknown", False),
+        "Licensed under the Eclipse Public License 2.0.": ("unknown", False), "Licensed under the Cambrian License 4.": ("unknown", False),
+        "Distributed under the Boost Software License, Version 1.0.": ("unknown", False)}
+    prose = ["She lost her driving license.", "The weather was fine and the library was open to the public all day.", None, ""] + [
+        f"The {a} {b} went home. It was late." for a in ("old", "young", "tired") for b in ("man", "dog", "king", "cook")]
+    table = documents(spark, [*notices, *prose]).withColumn("family", F.lit("x"))  # a column of the result's name
+    found = {r.doc_id: (r.family, r.confirmed) for r in licences.scan(table).collect()}
+    assert found == dict(enumerate(notices.values()))
+    assert licences.scan(table.limit(0)).count() == 0
+
+
+def test_toxicity_on_held_out_documents(spark):
     base = os.path.join(os.environ["TEST_DATA_DIR"], "sf0.1")
-    texts = ["Intro.\nLicensed under the Apache License, Version 2.0.", "She lost her driving license.", None, ""] + mixed_texts(20)
-    rows = licences.scan(documents(spark, texts)).collect()
-    assert [(r.doc_id, r.paragraph_no, r.family, r.confirmed) for r in rows] == [(0, 1, "Apache-2.0", True)]
     scores = jobs.toxicity_scores(spark, base).filter("held_out").join(jobs.table(spark, base, "labels"), "doc_id")
     found = {(r.toxic, r.predicted): r["count"] for r in scores.groupBy("toxic", "predicted").count().collect()}
     assert found[1, 1] >= 0.9 * (found[1, 1] + found.get((1, 0), 0))
