@@ -80,9 +80,10 @@ def _words(text: Column | str) -> Column:
     return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+(?:\.[0-9]+)*)"), F.lit(1))
 
 
-def _pairs(words: str) -> Column:
-    return F.when(F.size(words) > 1, F.transform(F.sequence(F.lit(1), F.size(words) - 1), lambda k: F.concat_ws(
-        " ", F.element_at(words, k), F.element_at(words, k + 1)))).otherwise(F.array().cast("array<string>"))
+def _pairs(words: Column | str) -> Column:
+    # The words are read as a whole, never by position: the optimiser may put their expression in place of the column.
+    pair = lambda first, second: F.concat(first, F.lit(" "), second)
+    return F.array_compact(F.zip_with(words, F.slice(words, 2, 1 << 30), pair))
 
 
 def _featured(paragraphs: DataFrame) -> DataFrame:
