@@ -4,9 +4,10 @@ A text is a sequence of five-word shingles, each labelled with how often it
 occurred before.  One sketch keeps the two labelled shingles with the smallest
 hashes in the order they have in the text, so it is sensitive to edits and not
 only to shared shingles.  Texts that agree on all sketches of a band meet in a
-bucket.  There they are aligned with each other within a band around the
-diagonal, unless links join them already or a bound shows that they differ too
-much; links of 0.8 or more join texts into classes.
+bucket.  There all are aligned with one of them within a band around the
+diagonal, which joins most copies; then all that no link joins yet are aligned
+with each other, unless a bound shows that they differ too much.  Links of 0.8
+or more join texts into classes.
 """
 
 from __future__ import annotations
@@ -16,7 +17,7 @@ from bisect import bisect_left
 
 import numpy as np
 import xxhash
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from chainledger.llm.batches import Memo, brief_shuffles, map_columns, running, salted_join, stored
@@ -29,8 +30,8 @@ SIMILARITY = 0.8
 BANDS, ROWS = 24, 3
 #: Bits of a text's marks: whether an odd number of its shingles falls on each.
 MARKS = 1024
-#: Tasks that share the comparisons of one bucket.
-SALTS = 4
+#: Texts on each side of one task's share of a bucket; larger buckets are compared block by block.
+BLOCK = 256
 
 _NOT_WORD = re.compile(r"\W+")
 _FACTORS = np.random.default_rng(3).integers(1 << 62, size=BANDS * ROWS, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -120,29 +121,28 @@ def _sketched(documents: DataFrame) -> DataFrame:
 
     def run(ids: list, texts: list) -> dict:
         running(memo)
-        out: dict = {"doc_id": ids, "same": [], "shingles": [], "bands": []}
+        out: dict = {"doc_id": ids, "same": [], "bands": []}
         for text in texts:
             hashes = words(text or "", memo)
             keys = shingles(hashes)
             out["same"].append(xxhash.xxh3_128_hexdigest(hashes.tobytes() if len(hashes) else "text:" + (text or "")))
-            out["shingles"].append(len(keys))
             out["bands"].append(bands(keys) if len(keys) else [])
         return out
 
     return map_columns(documents.select(F.col("doc_id").cast("long"), "text"), run,
-                       "doc_id long, same string, shingles int, bands array<long>")
+                       "doc_id long, same string, bands array<long>")
 
 
 def _shingled(documents: DataFrame) -> DataFrame:
-    """``(doc_id, keys, marks)``: the shingles of each document, four bytes each, and their marks."""
+    """``(doc_id, shingles, keys, marks)``: the shingles of each document, four bytes each, their number and their marks."""
     memo = Memo(_word)
 
     def run(ids: list, texts: list) -> dict:
         running(memo)
         keys = [shingles(words(t or "", memo)).astype(np.uint32) for t in texts]
-        return {"doc_id": ids, "keys": [k.tobytes() for k in keys], "marks": [marks(k) for k in keys]}
+        return {"doc_id": ids, "shingles": [len(k) for k in keys], "keys": [k.tobytes() for k in keys], "marks": [marks(k) for k in keys]}
 
-    return map_columns(documents, run, "doc_id long, keys binary, marks array<long>")
+    return map_columns(documents, run, "doc_id long, shingles int, keys binary, marks array<long>")
 
 
 def _aligned(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
@@ -152,8 +152,9 @@ def _aligned(pairs: DataFrame, shingled: DataFrame) -> DataFrame:
                  if similarity(np.frombuffer(x, np.uint32), np.frombuffer(y, np.uint32)) >= SIMILARITY]
         return dict(zip(("u", "v", "low", "high"), zip(*alike))) if alike else {"u": [], "v": [], "low": [], "high": []}
 
-    both = pairs.join(shingled.toDF("u", "a"), "u").join(shingled.toDF("v", "b"), "v")
-    return map_columns(both.select("u", "v", "low", "high", "a", "b"), run, "u long, v long, low long, high long")
+    keys = shingled.select("doc_id", "keys")
+    both = pairs.join(keys.toDF("u", "a"), "u").join(keys.toDF("v", "b"), "v")
+    return map_columns(both.select("u", "v", "low", "high", "a", "b"), run, "u long, v long, low long, high long").distinct()
 
 
 def _may_be_alike() -> Column:
@@ -168,43 +169,63 @@ def _may_be_alike() -> Column:
     return (F.least(a, b) >= SIMILARITY * F.greatest(a, b)) & (bits <= (a + b) * (1 - SIMILARITY) / (1 + SIMILARITY) + 1e-6)
 
 
+def _pair() -> list[Column]:
+    """Texts ``m`` and ``l`` and their components, each in ascending order."""
+    return [F.least("m.doc_id", "l.doc_id").alias("u"), F.greatest("m.doc_id", "l.doc_id").alias("v"),
+            F.least("m.component", "l.component").alias("low"), F.greatest("m.component", "l.component").alias("high")]
+
+
+def _led(posted: DataFrame, parts: DataFrame, marked: DataFrame) -> DataFrame:
+    """Each text with one text of each of its buckets.
+
+    Every bucket picks its own, so a large group of copies is compared with many
+    of its texts, and none of them becomes a hot key.
+    """
+    leads = posted.groupBy("bucket").agg(F.min_by("doc_id", F.xxhash64("doc_id", "bucket")).alias("lead"))
+    pairs = posted.join(leads, "bucket").filter("doc_id != lead").select(
+        F.least("doc_id", "lead").alias("u"), F.greatest("doc_id", "lead").alias("v")).distinct()
+    texts = marked.join(parts, "doc_id")
+    return pairs.join(texts.alias("m"), F.col("u") == F.col("m.doc_id")).join(
+        texts.alias("l"), F.col("v") == F.col("l.doc_id")).filter(_may_be_alike()).select(*_pair())
+
+
+def _apart(posted: DataFrame, parts: DataFrame, marked: DataFrame) -> DataFrame:
+    """Every two texts of a bucket that no links join."""
+    members = posted.join(parts, "doc_id")
+    mixed = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most"), F.count("*").alias("n")).filter(
+        "least < most").select("bucket", F.ceil(F.col("n") / BLOCK).cast("int").alias("blocks"))
+    members = stored(members.join(mixed, "bucket").join(marked, "doc_id").withColumn(
+        "block", F.pmod(F.xxhash64("doc_id"), "blocks").cast("int")), "members")
+    every = F.explode(F.sequence(F.lit(0), F.col("blocks") - 1))
+    return members.withColumn("other", every).alias("m").join(
+        members.withColumn("other", every).alias("l"),
+        (F.col("m.bucket") == F.col("l.bucket")) & (F.col("m.block") == F.col("l.other")) & (F.col("m.other") == F.col("l.block"))
+        & (F.col("m.doc_id") > F.col("l.doc_id")) & (F.col("m.component") != F.col("l.component")) & _may_be_alike()).select(*_pair())
+
+
+def _joined(parts: DataFrame, links: DataFrame) -> DataFrame:
+    """``parts`` after ``links``; only the components that a link touches are joined, not all texts anew."""
+    edges = links.select(F.col("low").alias("u"), F.col("high").alias("v")).distinct()
+    ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
+    joined = connected_components(edges, ends).toDF("component", "joined")
+    return stored(salted_join(parts, joined, "component", "doc_id", 4).select(
+        "doc_id", F.coalesce("joined", "component").alias("component")), "components")
+
+
 def _linked(posted: DataFrame, shingled: DataFrame) -> tuple[DataFrame, DataFrame]:
-    """The component of each text, and the verified links, from the texts ``(bucket, doc_id, shingles)`` of each bucket.
+    """The component of each text, and the verified links, from the texts ``(bucket, doc_id)`` of each bucket.
 
-    In each turn some texts lead their bucket: they are compared with all that
-    come after them, unless joined already, and then leave it.  It ends when no
-    bucket holds two components, so no two texts that met stay uncompared.
+    No two texts that met stay apart uncompared.
     """
-    posted = cut_lineage(posted.join(shingled.select("doc_id", "marks"), "doc_id").withColumn(
-        "place", F.row_number().over(Window.partitionBy("bucket").orderBy("doc_id"))))
-    parts = stored(shingled.select("doc_id", F.col("doc_id").alias("component")), "components")
-    links = posted.sparkSession.createDataFrame([], "u long, v long, low long, high long")
-    last, leading = 0, 1
-    while True:
-        members = posted.join(parts, "doc_id")
-        mixed = members.groupBy("bucket").agg(F.min("component").alias("least"), F.max("component").alias("most")).filter("least < most")
-        members = cut_lineage(members.join(mixed.select("bucket"), "bucket", "left_semi"))
-        if members.isEmpty():
-            return parts, links
-        last += leading
-        leads = members.filter(F.col("place") <= last).withColumn("salt", F.explode(F.sequence(F.lit(0), F.lit(SALTS - 1))))
-        salted = members.withColumn("salt", F.pmod(F.xxhash64("doc_id"), F.lit(SALTS)).cast("int"))
-        pairs = stored(salted.alias("m").join(leads.alias("l"), (F.col("m.bucket") == F.col("l.bucket")) & (F.col("m.salt") == F.col("l.salt"))
-                                              & (F.col("m.place") > F.col("l.place")) & (F.col("m.component") != F.col("l.component"))
-                                              & _may_be_alike()).select(
-            F.least("m.doc_id", "l.doc_id").alias("u"), F.greatest("m.doc_id", "l.doc_id").alias("v"),
-            F.least("m.component", "l.component").alias("low"), F.greatest("m.component", "l.component").alias("high")).distinct(), "pairs")
-        new = cut_lineage(_aligned(pairs, shingled.select("doc_id", "keys")))
-        if not new.isEmpty():
-            links = links.unionByName(new)
-            # Only the components that a new link touches are joined, not all texts anew.
-            edges = new.select(F.col("low").alias("u"), F.col("high").alias("v")).distinct()
-            ends = edges.select(F.explode(F.array("u", "v")).alias("node")).distinct()
-            joined = connected_components(edges, ends).toDF("component", "joined")
-            parts = stored(salted_join(parts, joined, "component", "doc_id", 4).select(
-                "doc_id", F.coalesce("joined", "component").alias("component")), "components")
-        posted = members.filter(F.col("place") > last).drop("component")
-        leading *= 8  # the first turn joins most copies; what is left are few texts, mostly unlike
+    marked = shingled.select("doc_id", "shingles", "marks")
+    parts = stored(posted.select("doc_id", F.col("doc_id").alias("component")).distinct(), "components")
+    found = []
+    for candidates in (_led, _apart):
+        pairs = stored(candidates(posted, parts, marked).distinct(), "pairs")
+        found.append(cut_lineage(_aligned(pairs, shingled)))
+        if not found[-1].isEmpty():
+            parts = _joined(parts, found[-1])
+    return parts, found[0].unionByName(found[1])
 
 
 def classes(documents: DataFrame) -> DataFrame:
@@ -213,8 +234,8 @@ def classes(documents: DataFrame) -> DataFrame:
     Texts with the same words in the same order are copies whatever their case
     and punctuation.  Texts without any word, null counting as empty, are
     copies only of equal texts.  ``links`` is the number of verified links of
-    the document's distinct text; ids are taken to be unique, and rows that
-    repeat an id get the class once each.
+    the document's distinct text.  There is one row for each row of
+    ``documents``; where an id has several texts, these may share its class.
     """
     with brief_shuffles(documents.sparkSession):
         return _classes(documents)
@@ -223,10 +244,10 @@ def classes(documents: DataFrame) -> DataFrame:
 def _classes(documents: DataFrame) -> DataFrame:
     sketched = cut_lineage(_sketched(documents))
     # One row for each distinct text; copies are counted, not compared.
-    texts = sketched.groupBy("same").agg(F.min_by(F.struct("doc_id", "shingles", "bands"), "doc_id").alias("t")).select("same", "t.*")
+    texts = sketched.groupBy("same").agg(F.min_by(F.struct("doc_id", "bands"), "doc_id").alias("t")).select("same", "t.*")
     texts = cut_lineage(texts)
-    posted = texts.select("doc_id", "shingles", F.posexplode("bands").alias("band", "key")).select(
-        F.xxhash64("band", "key").alias("bucket"), "doc_id", "shingles")
+    posted = texts.select("doc_id", F.posexplode("bands").alias("band", "key")).select(
+        F.xxhash64("band", "key").alias("bucket"), "doc_id").distinct()
     crowded = posted.groupBy("bucket").agg(F.count("*").alias("n")).filter("n > 1")
     posted = cut_lineage(posted.join(crowded.select("bucket"), "bucket", "left_semi"))
     met = stored(posted.select("doc_id").distinct(), "met")

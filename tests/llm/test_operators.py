@@ -147,17 +147,29 @@ def test_near_copies_share_a_class_and_others_do_not(spark):
     assert rows[7] == rows[8] == rows[len(texts) - 1] == 7 and rows[10] == 10
 
 
-def test_every_two_texts_of_a_bucket_are_compared(spark):
+def test_every_two_texts_of_a_bucket_are_compared(spark, monkeypatch):
     r = random.Random(6)
     texts = [[str(r.random()) for _ in range(100)] for _ in range(30)]
     texts += [t[:50] + ["other"] + t[51:] for t in texts[20:]]  # near copies of the last ten
     shingled = near_duplicates._shingled(documents(spark, [" ".join(t) for t in texts]))
-    posted = shingled.selectExpr("1L as bucket", "doc_id", "cast(length(keys) / 4 as int) as shingles")
+    posted = shingled.selectExpr("1L as bucket", "doc_id")
+    monkeypatch.setattr(near_duplicates, "BLOCK", 7)  # several blocks
     parts, links = near_duplicates._linked(posted, shingled)
     assert {x.doc_id: x.component for x in parts.collect()} == {k: k if k < 30 else k - 10 for k in range(40)}
     assert links.count() == 10
 
 
+def test_classes_of_repeated_rows_and_of_an_empty_table(spark):
+    base = [str(n * 7919) for n in range(60)]
+    near = " ".join(base[:30] + ["other"] + base[31:])
+    table = spark.createDataFrame([(1, " ".join(base)), (1, " ".join(base)), (2, near), (2, near), (2, "a different text"), (None, near), (3, None)],
+                                  "doc_id long, text string").selectExpr("*", "text as same", "'x' as component")
+    rows = sorted((x.doc_id or 0, x.class_id, x.links) for x in near_duplicates.classes(table).collect())
+    assert len(rows) == 7 and rows[0] == (0, 1, 1) and rows[1:3] == [(1, 1, 1)] * 2 and rows[-1] == (3, 3, 0)
+    assert rows[3:5] == [(2, 1, 1)] * 2
+    assert near_duplicates.classes(table.limit(0)).count() == 0
+
+
 def test_marks_never_differ_more_than_the_shingles():
     r = np.random.default_rng(7)
     for size in (1, 50, 3000):
