@@ -77,7 +77,8 @@ BREAK = r"(?<=[.!?:;])[ \t\r]*\n+|\n\s*\n"
 
 
 def _words(text: Column | str) -> Column:
-    return F.regexp_extract_all(F.lower(text), F.lit(r"([\p{L}\p{N}]+(?:\.[0-9]+)*)"), F.lit(1))
+    """Lower-case words; points inside version numbers stay."""
+    return F.array_remove(F.split(F.lower(text), r"(?:[^\p{L}\p{N}.]|\.(?![0-9]))+"), "")
 
 
 def _pairs(words: Column | str) -> Column:
@@ -86,10 +87,19 @@ def _pairs(words: Column | str) -> Column:
     return F.array_compact(F.zip_with(words, F.slice(words, 2, 1 << 30), pair))
 
 
+def _once(rows: DataFrame) -> DataFrame:
+    """``rows`` with every column computed once.
+
+    Otherwise the optimiser repeats costly expressions in each filter and
+    column that reads them; it never moves them past a generator.
+    """
+    return rows.select(F.inline(F.array(F.struct(*rows.columns))))
+
+
 def _featured(paragraphs: DataFrame) -> DataFrame:
-    named = paragraphs.withColumn("words", _words("paragraph")).withColumn("pairs", _pairs("words"))
-    return HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 12, binary=True).transform(
-        named.withColumn("grams", F.concat("words", "pairs")))
+    named = _once(paragraphs.withColumn("words", _words("paragraph")))
+    return _once(HashingTF(inputCol="grams", outputCol="features", numFeatures=1 << 12, binary=True).transform(
+        named.withColumn("grams", F.concat("words", _pairs("words")))).drop("grams"))
 
 
 def _templates(spark: SparkSession) -> DataFrame:
@@ -123,8 +133,10 @@ def fit(spark: SparkSession, other: DataFrame) -> tuple[LogisticRegressionModel,
 
 def _scored(model: LogisticRegressionModel, rows: DataFrame) -> DataFrame:
     """The predicted family's number and its share of the probability."""
-    return model.transform(rows).withColumn("share", F.array_max(vector_to_array("probability"))).drop(
-        "probability", "rawPrediction", "features")
+    shares = _once(model.transform(rows).withColumn("shares", vector_to_array("probability")).drop(
+        "prediction", "probability", "rawPrediction", "features"))
+    return shares.withColumn("share", F.array_max("shares")).withColumn(
+        "prediction", F.array_position("shares", F.col("share")).cast("double") - 1).drop("shares")
 
 
 def scan(documents: DataFrame) -> DataFrame:
@@ -152,6 +164,7 @@ def scan(documents: DataFrame) -> DataFrame:
         F.count("*").alias("n"), F.first("family").alias("family")).filter("n = 1").groupBy("family").agg(F.collect_list("pair").alias("own"))
     known = pairs.join(own, "family").groupBy("family").agg(  # a row for each family
         F.collect_list(F.struct("template", F.array_intersect("template", "own").alias("own"))).alias("templates"))
+    notices = _once(notices.withColumn("pairs", _pairs("words")))
     share = lambda part: F.size(F.array_intersect(part, "pairs")) / F.greatest(F.size(part), F.lit(1))
     held = F.array_max(F.transform("templates", lambda t: F.least(share(t["template"]), share(t["own"]))))
     return notices.join(F.broadcast(known), "family", "left").withColumn("template_share", F.coalesce(held, F.lit(0.0))).select(
