@@ -170,6 +170,8 @@ def pack(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Dat
     spark = documents.sparkSession
     cut = cut_lineage(pieces(documents, vocabulary, capacity).withColumn(
         "salt", F.pmod(F.xxhash64("doc_id", "piece"), F.lit(SALTS)).cast("int")))
+    # Full pieces fill a sequence each and need no rank.
+    full, cut = cut.filter(F.col("length") == capacity), cut.filter(F.col("length") < capacity)
     # At most capacity x SALTS rows, whatever the size of the corpus.
     counts = cut.groupBy("length", "salt").count().collect()
     totals: Counter = Counter()
@@ -178,16 +180,20 @@ def pack(documents: DataFrame, vocabulary: str, capacity: int = CAPACITY) -> Dat
         before.append((row["length"], row["salt"], totals[row["length"]]))
         totals[row["length"]] += row["count"]
     starts = spark.createDataFrame(before, "length long, salt int, before long")
+    planned = plan(totals, capacity)
+    sequences = max((sequence - (first - end) // per for _, first, end, per, sequence, _ in planned), default=0)
     places = spark.createDataFrame(
-        plan(totals, capacity),
+        planned,
         "length long, first_rank long, end_rank long, per long, first_sequence long, first_offset long")
     ranked = cut.withColumn("row", F.row_number().over(
         Window.partitionBy("length", "salt").orderBy("doc_id", "piece"))).join(
         F.broadcast(starts), ["length", "salt"]).withColumn("rank", F.col("before") + F.col("row") - 1)
     p = places.withColumnRenamed("length", "of_length")
     nth = F.col("rank") - F.col("first_rank")
-    return ranked.join(F.broadcast(p), (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("first_rank"))
+    packed = ranked.join(F.broadcast(p), (F.col("length") == F.col("of_length")) & (F.col("rank") >= F.col("first_rank"))
                        & (F.col("rank") < F.col("end_rank"))).select(
         "doc_id", "piece", "start", "length", "ids_crc32",
         (F.col("first_sequence") + F.floor(nth / F.col("per"))).cast("long").alias("sequence_id"),
         (F.col("first_offset") + nth % F.col("per") * F.col("length")).cast("long").alias("offset"))
+    return packed.unionByName(full.select("doc_id", "piece", "start", "length", "ids_crc32",
+                                          (F.monotonically_increasing_id() + sequences).alias("sequence_id"), F.lit(0).cast("long").alias("offset")))

@@ -21,10 +21,10 @@ from pyspark.ml.regression import IsotonicRegression
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from chainledger.llm.batches import Memo, bounded_sample, map_columns, running
+from chainledger.llm.batches import Memo, map_columns, running, sample_of_each
 from chainledger.session import cut_lineage
 
-#: Labelled rows that the lexicon and the trees are fitted on, at most twice as many.
+#: Labelled rows of each kind that the lexicon and the trees are fitted on, at most.
 TRAINING_ROWS = 12_000
 #: Word beginnings in the lexicon, the most frequent first.
 LEXICON_SIZE = 4000
@@ -121,9 +121,14 @@ def _features(lexicons: list[dict[str, float]]):
 
 
 def labelled_texts(documents: DataFrame, labels: DataFrame) -> DataFrame:
-    """A bounded sample of ``(doc_id, text, toxic, half)`` from documents with a label."""
+    """A bounded sample of ``(doc_id, text, toxic, weight, half)`` from documents with a label.
+
+    Toxic and clean rows are drawn apart, so a rare kind stays as the table
+    grows; ``weight`` is the number of labels that a row stands for.
+    """
     known = labels.filter(F.col("toxic").isin(0, 1)).select("doc_id", F.col("toxic").cast("int").alias("toxic"))
-    sample = F.broadcast(bounded_sample(known, "doc_id", TRAINING_ROWS))
+    weights = known.groupBy("toxic").agg(F.greatest(F.lit(1.0), F.count("*") / TRAINING_ROWS).alias("weight"))
+    sample = F.broadcast(sample_of_each(known, "toxic", "doc_id", TRAINING_ROWS).join(F.broadcast(weights), "toxic"))
     return cut_lineage(documents.select("doc_id", "text").join(sample, "doc_id").withColumn(
         "half", F.pmod(F.xxhash64("doc_id", F.lit(7)), F.lit(2)).cast("int")))
 
@@ -143,13 +148,13 @@ def score(documents: DataFrame, examples: DataFrame) -> DataFrame:
     schema = "doc_id long, " + ", ".join(f"{f} double" for f in FEATURES)
     assemble = VectorAssembler(inputCols=FEATURES, outputCol="features")
     described = map_columns(examples.select(F.col("doc_id").cast("long"), "text", "half"), _features(lexicons), schema)
-    training = cut_lineage(assemble.transform(described.join(F.broadcast(examples.select("doc_id", "toxic")), "doc_id"))
+    training = cut_lineage(assemble.transform(described.join(F.broadcast(examples.select("doc_id", "toxic", "weight")), "doc_id"))
                            .withColumn("part", F.pmod(F.xxhash64("doc_id", F.lit(11)), F.lit(4)))
-                           .select("features", F.col("toxic").cast("double").alias("toxic"), "part").coalesce(4))
+                           .select("features", F.col("toxic").cast("double").alias("toxic"), "weight", "part").coalesce(4))
     trees = GBTClassifier(labelCol="toxic", maxIter=12, maxDepth=3, stepSize=0.3, seed=5).fit(training.filter("part > 0"))
     likely = lambda df: trees.transform(df).withColumn("raw_score", vector_to_array("probability")[1]).drop(
         "prediction", "rawPrediction", "probability", "features")
-    calibrated = IsotonicRegression(labelCol="toxic", featuresCol="raw_score", predictionCol="score").fit(
+    calibrated = IsotonicRegression(labelCol="toxic", featuresCol="raw_score", predictionCol="score", weightCol="weight").fit(
         likely(training if training.filter("part = 0").agg(F.count_distinct("toxic")).first()[0] < 2 else training.filter("part = 0")))
     everything = map_columns(rows.withColumn("book", F.lit(2)), _features(lexicons), schema)
     return calibrated.transform(likely(assemble.transform(everything))).select("doc_id", "score")
