@@ -29,6 +29,7 @@ FIRST_ROWS = 6000
 LEAF = 512
 #: Components are multiplied by this and rounded down before the search.
 SCALE = 64
+FOUND = "query_id long, rank int, vec_id long, score long"
 
 
 @dataclass
@@ -109,14 +110,19 @@ def search(vectors: DataFrame, every: int, k: int = 20) -> DataFrame:
 
     ``vectors`` has ``vec_id`` and ``embedding``; each component x counts as
     floor(64 x), so scores are whole numbers.  They are exact while they stay
-    below 2^53.  Vectors that are null, of an uncommon length or hold null or
-    non-finite components take no part.  Equal scores go to the smaller id.
+    below 2^53.  Vectors that are null or hold null or non-finite components
+    take no part.  Only vectors of one length are compared.  Equal scores go to
+    the smaller id.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    size = v.dimension(vectors)
-    first_ids, first = v.sample(vectors, size, FIRST_ROWS) if size else (np.empty(0, np.int64), np.empty((0, 1)))
+    return v.by_length(vectors, lambda size: _search(vectors, size, every, k), FOUND)
+
+
+def _search(vectors: DataFrame, size: int, every: int, k: int) -> DataFrame:
+    """``search`` among the vectors with ``size`` components."""
+    first_ids, first = v.sample(vectors, size, FIRST_ROWS)
     if not len(first):
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score long")
+        return vectors.sparkSession.createDataFrame([], FOUND)
     first = np.floor(first * SCALE)
     centres = np.unique(first, axis=0)
     centres = centres[np.linspace(0, len(centres) - 1, min(CENTRES, len(centres))).astype(int)]
@@ -137,19 +143,19 @@ def search(vectors: DataFrame, every: int, k: int = 20) -> DataFrame:
     def ask(batch: pa.RecordBatch) -> dict:
         ids, matrix = v.usable(batch, size)
         matrix = np.floor(matrix * SCALE)
-        out: dict = {c: [] for c in ("ball", "block", "vec_id", "vector", "floor")}
+        out: dict = {c: [] for c in ("ball", "vec_id", "vector", "floor")}
         scores = matrix @ first.T
         scores[ids[:, None] == first_ids[None]] = -np.inf
         floors = np.partition(scores, -k, axis=1)[:, -k] if len(first) > k else np.full(len(ids), -np.inf)
         reach = matrix @ centres[numbers].T + np.linalg.norm(matrix, axis=1)[:, None] * radii[None]
         for n, m in zip(*np.nonzero(reach * (1 + 1e-9) + 1e-6 >= floors[:, None])):
-            for block in range(blocks[numbers[m]]):
-                for c, x in zip(out, (numbers[m], block, ids[n], matrix[n].tobytes(), floors[n])):
-                    out[c].append(x)
+            for c, x in zip(out, (numbers[m], ids[n], matrix[n].tobytes(), floors[n])):
+                out[c].append(x)
         return out
 
-    asked = map_batches(vectors.filter(F.col("vec_id") % every == 0), ask, "ball int, block int, vec_id long, vector binary, floor double")
+    asked = map_batches(vectors.filter(F.col("vec_id") % every == 0), ask, "ball int, vec_id long, vector binary, floor double")
     of = F.create_map(*(F.lit(x) for pair in blocks.items() for x in pair))
+    asked = asked.withColumn("block", F.explode(F.sequence(F.lit(0), of[F.col("ball")] - 1)))
     data = dealt.withColumn("block", F.pmod(F.xxhash64("vec_id"), of[F.col("ball")]).cast("int"))
 
     def compare(data: pa.Table, asked: pa.Table) -> pa.Table:
@@ -164,7 +170,9 @@ def search(vectors: DataFrame, every: int, k: int = 20) -> DataFrame:
                 out["score"] += scores.astype(np.int64).tolist()
         return pa.table(out, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.int64())]))
 
-    columns = ("ball", "block", "vec_id", "vector", "floor")
-    found = data.select(*columns).groupBy("ball", "block").cogroup(asked.select(*columns).groupBy("ball", "block")).applyInArrow(
+    parts = v.query_parts(vectors, every, BLOCK)
+    group, columns = ("ball", "block", "part"), ("ball", "block", "part", "vec_id", "vector", "floor")
+    found = v.in_every_part(data, parts).select(*columns).groupBy(*group).cogroup(
+        v.in_part(asked, parts).select(*columns).groupBy(*group)).applyInArrow(
         compare, "query_id long, vec_id long, score long")
     return ranked(found, F.desc("score"), k)

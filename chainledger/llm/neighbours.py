@@ -21,8 +21,9 @@ PIVOTS = 128
 ORDER, POSTS, VISITS = 64, 3, 56
 #: Share of each visited file that is compared exactly.
 RERANKED = 0.25
-#: Vectors in one block of an inverted file; a longer file has several blocks.
+#: Vectors in one block of an inverted file, and queries that one task compares with it.
 BLOCK = 20_000
+FOUND = "query_id long, rank int, vec_id long, score double"
 
 
 def _orders(matrix: np.ndarray, pivots: np.ndarray) -> np.ndarray:
@@ -45,14 +46,18 @@ def _nearest(ids: np.ndarray, data: np.ndarray, query_id: int, query: np.ndarray
 def search(vectors: DataFrame, every: int, k: int = 10) -> DataFrame:
     """``(query_id, rank, vec_id, score)``: the ``k`` nearest vectors found for each id divisible by ``every``.
 
-    ``vectors`` has ``vec_id`` and ``embedding``.  Vectors that are null, zero,
-    of an uncommon length or hold null or non-finite components take no part.
-    Equal distances go to the smaller id.
+    ``vectors`` has ``vec_id`` and ``embedding``.  Vectors that are null, zero
+    or hold null or non-finite components take no part.  Vectors of different
+    lengths are never neighbours.  Equal distances go to the smaller id.
     """
     vectors = vectors.select(F.col("vec_id").cast("long"), "embedding")
-    size = v.dimension(vectors)
+    return v.by_length(vectors, lambda size: _search(vectors, size, every, k), FOUND)
+
+
+def _search(vectors: DataFrame, size: int, every: int, k: int) -> DataFrame:
+    """``search`` among the vectors with ``size`` components."""
     # Copies of one vector would be one pivot, so more rows are drawn than are used.
-    pivots = np.unique(v.sample(vectors, size, 8 * PIVOTS)[1], axis=0) if size else np.empty((0, 1))
+    pivots = np.unique(v.sample(vectors, size, 8 * PIVOTS)[1], axis=0)
     pivots = pivots[np.random.default_rng(1).permutation(len(pivots))[:PIVOTS]]
     schema = "list int, vec_id long, vector binary, pivots binary"
 
@@ -70,7 +75,7 @@ def search(vectors: DataFrame, every: int, k: int = 10) -> DataFrame:
         return run
 
     if not len(pivots):
-        return vectors.sparkSession.createDataFrame([], "query_id long, rank int, vec_id long, score double")
+        return vectors.sparkSession.createDataFrame([], FOUND)
     posted = map_batches(vectors, posts(POSTS), schema)
     files = posted.groupBy("list").agg(F.ceil(F.count("*") / BLOCK).cast("int").alias("blocks"))  # a row for each pivot
     posted = posted.join(F.broadcast(files), "list").withColumn("block", F.pmod(F.xxhash64("vec_id"), "blocks").cast("int"))
@@ -101,8 +106,10 @@ def search(vectors: DataFrame, every: int, k: int = 10) -> DataFrame:
                 out["score"] += far.tolist()
         return pa.table(out, pa.schema([("query_id", pa.int64()), ("vec_id", pa.int64()), ("score", pa.float64())]))
 
-    columns = ("list", "block", "vec_id", "vector", "pivots")
-    found = posted.select(*columns).groupBy("list", "block").cogroup(asked.select(*columns).groupBy("list", "block")).applyInArrow(
+    parts = v.query_parts(vectors, every, BLOCK)
+    group, columns = ("list", "block", "part"), ("list", "block", "part", "vec_id", "vector", "pivots")
+    found = v.in_every_part(posted, parts).select(*columns).groupBy(*group).cogroup(
+        v.in_part(asked, parts).select(*columns).groupBy(*group)).applyInArrow(
         visit, "query_id long, vec_id long, score double")
     return ranked(found.groupBy("query_id", "vec_id").agg(F.min("score").alias("score")), F.col("score"), k)
 

@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -13,11 +14,25 @@ from pyspark.sql import functions as F
 from chainledger.llm.batches import bounded_sample
 
 
-def dimension(vectors: DataFrame) -> int:
-    """The most common length of the vectors (0 if there are none); others take no part in a search."""
-    row = vectors.filter(F.size("embedding") > 0).groupBy(F.size("embedding").alias("n")).count().orderBy(
-        F.desc("count"), "n").first()
-    return row["n"] if row else 0
+def by_length(vectors: DataFrame, search: Callable[[int], DataFrame], schema: str) -> DataFrame:
+    """``search(size)`` for each length of the vectors, as only vectors of one length can be compared."""
+    sizes = vectors.filter(F.size("embedding") > 0).select(F.size("embedding").alias("n")).distinct().orderBy("n").collect()
+    return reduce(DataFrame.unionByName, [search(row["n"]) for row in sizes] or [vectors.sparkSession.createDataFrame([], schema)])
+
+
+def query_parts(vectors: DataFrame, every: int, block: int) -> int:
+    """Parts of at most about ``block`` of the queries, the vectors whose id is divisible by ``every``."""
+    return max(1, -(-vectors.filter(F.col("vec_id") % every == 0).count() // block))
+
+
+def in_part(rows: DataFrame, parts: int) -> DataFrame:
+    """Each query in one ``part``."""
+    return rows.withColumn("part", F.pmod(F.xxhash64("vec_id", F.lit(5)), F.lit(parts)).cast("int"))
+
+
+def in_every_part(rows: DataFrame, parts: int) -> DataFrame:
+    """Each vector once for every ``part`` of the queries."""
+    return rows.withColumn("part", F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
 
 
 def usable(batch: pa.RecordBatch, size: int) -> tuple[np.ndarray, np.ndarray]:

@@ -37,6 +37,23 @@ def test_tree_concatenation_equals_encoding_in_one_call():
         assert " ".join(r[2] for r in runs) == tree.tokenizer.decode(ids, skip_special_tokens=False)
 
 
+def test_searches_compare_vectors_of_each_length_in_blocks(spark, monkeypatch):
+    r = np.random.default_rng(9)
+    known = {k: np.round(r.normal(size=4 if k % 7 else 3) * 64) / 64 for k in range(150)}
+    table = spark.createDataFrame([(k, x.tolist()) for k, x in known.items()], "vec_id long, embedding array<double>")
+    for module in (neighbours, inner_products):
+        monkeypatch.setattr(module, "BLOCK", 20)  # several blocks of vectors and of queries
+    near, products = ({(x.query_id, x.rank): (x.vec_id, x.score) for x in module.search(table, 5, 3).collect()} for module in (neighbours, inner_products))
+    hits = 0
+    for q in range(0, 150, 5):
+        others = [k for k in known if k != q and len(known[k]) == len(known[q])]
+        best = sorted((-int((known[k] * 64) @ (known[q] * 64)), k) for k in others)[:3]
+        assert [products[q, n + 1] for n in range(3)] == [(k, -score) for score, k in best]
+        nearest = sorted((np.linalg.norm(known[k] - known[q]), k) for k in others)[:3]
+        hits += len({k for _, k in nearest} & {near[q, n + 1][0] for n in range(3)})
+    assert hits >= 0.9 * 90
+
+
 def test_packing_places_every_token_once(spark):
     texts = ODD + mixed_texts(60)
     rows = packing.pack(documents(spark, texts), packing.byte_vocabulary(), 64).collect()
