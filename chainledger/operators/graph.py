@@ -87,6 +87,25 @@ def funding_clusters(tx: DataFrame, cfg: PlatformConfig) -> DataFrame:
 
 # ------------------------------------------------------------------ PageRank
 
+NO_WAY_OUT = -1  # stands for all nodes without outgoing edges; ids of nodes start at 0
+
+
+def _kept_by(df: DataFrame, key: str) -> DataFrame:
+    """``df`` held in sorted partitions by ``key``: joins on it move only their other side."""
+    parts = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    kept = df.repartition(parts, key).sortWithinPartitions(key).persist()
+    kept.count()  # later plans see the partitions only once they are there
+    return kept
+
+
+def _pass_on(rank: DataFrame, links: DataFrame, nodes: DataFrame, damping: float) -> DataFrame:
+    """One step of power iteration: ``nodes`` with the ranks that they get from ``rank`` over ``links``."""
+    dangling = rank.filter(F.col("id") == NO_WAY_OUT).agg(F.sum("rank")).first()[0] or 0.0
+    given = links.join(rank, links["src"] == rank["id"]).groupBy("dst").agg(F.sum(F.col("rank") * F.col("share")).alias("given"))
+    return nodes.join(given, nodes["id"] == given["dst"], "left").withColumn(
+        "rank", F.col("restart") * F.lit(1.0 - damping + damping * dangling) + F.lit(damping) * F.coalesce(F.col("given"), F.lit(0.0)))
+
+
 def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: float = 0.85, tol: float = 1e-5,
              check_every: int = 5, restart: DataFrame | None = None) -> DataFrame:
     """PageRank of a weighted directed graph ``(src, dst, w)``; restarts and dangling mass are spread evenly.
@@ -97,43 +116,48 @@ def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: fl
 
     Ranks are exact to a relative change of ``tol`` in the last step.
     ``extra_nodes`` (column ``node``) adds nodes that have no edges at all.
-    Power iteration: each step is one join of the rank vector with the edge
-    list on ``src`` and one aggregation by ``dst``.  The node table knows which
-    nodes have no outgoing edges, so their mass, a single number, is a sum over
-    the ranks at hand.  A step reads only checkpoints: nodes, links and ranks.
+    Power iteration: each step is one join of the rank vector with the links
+    on ``src`` and one aggregation by ``dst``.  Steps know nodes by number, and
+    the links stay where they are: only ranks and sums of them are shuffled.
+    Nodes without outgoing edges hand all they have to the restart, whichever
+    of them has it, so the steps treat them as one node; a last step over all
+    links tells them apart.
     """
-    sides = [edges.select(F.col("src").alias("node"), F.lit(False).alias("dangling")),
-             edges.select(F.col("dst").alias("node"), F.lit(True).alias("dangling"))]
-    sides += [more.select("node", F.lit(True).alias("dangling")) for more in (extra_nodes, restart) if more is not None]
-    nodes = reduce(DataFrame.unionByName, sides).groupBy("node").agg(F.min("dangling").alias("dangling"))
+    sides = [edges.select(F.col("src").alias("node"), F.lit(False).alias("dangling"), "w"),
+             edges.select(F.col("dst").alias("node"), F.lit(True).alias("dangling"), F.lit(None).cast("double").alias("w"))]
+    sides += [more.select("node", F.lit(True).alias("dangling"), F.lit(None).cast("double").alias("w"))
+              for more in (extra_nodes, restart) if more is not None]
+    nodes = reduce(DataFrame.unionByName, sides).groupBy("node").agg(F.min("dangling").alias("dangling"), F.sum("w").alias("out_w"))
     if restart is None:
-        nodes = _cut(nodes.withColumn("_in", F.lit(True)))
+        nodes = nodes.withColumn("_in", F.lit(True))
     else:
-        nodes = _cut(nodes.join(restart.select("node", F.lit(True).alias("_in")), "node", "left"))
+        nodes = nodes.join(restart.select("node", F.lit(True).alias("_in")), "node", "left")
+    nodes = _cut(nodes.withColumn("id", F.monotonically_increasing_id()))
     starts = nodes.filter("_in").count()
     if starts == 0:
         return nodes.select("node", F.lit(None if restart is None else 0.0).cast("double").alias("rank"))
-    share = F.when(F.col("_in"), F.lit(1.0 / starts)).otherwise(F.lit(0.0))
-    out = edges.groupBy("src").agg(F.sum("w").alias("out_w")).filter(F.col("out_w") > 0)
-    links = _cut(edges.join(out, "src").select("src", "dst", (F.col("w") / F.col("out_w")).alias("share")))
-    nodes = _cut(nodes.select("node", "dangling", share.alias("restart")))
-    rank = nodes.withColumn("rank", F.col("restart"))
+    nodes = nodes.withColumn("restart", F.when(F.col("_in"), F.lit(1.0 / starts)).otherwise(F.lit(0.0)))
+    sources = nodes.filter(F.col("out_w") > 0).select(F.col("node").alias("src"), F.col("id").alias("src_id"), "out_w")
+    targets = nodes.select(F.col("node").alias("dst"), F.col("id").alias("dst_id"), F.col("dangling").alias("last"))
+    links = _cut(edges.join(sources, "src").join(targets, "dst").select(
+        F.col("src_id").alias("src"), F.col("dst_id").alias("dst"), "last", (F.col("w") / F.col("out_w")).alias("share")))
+
+    inner_links = _kept_by(links.groupBy("src", F.when(F.col("last"), F.lit(NO_WAY_OUT)).otherwise(F.col("dst")).alias("dst")).agg(
+        F.sum("share").alias("share")), "src")
+    inner_nodes = _kept_by(nodes.groupBy(F.when(F.col("dangling"), F.lit(NO_WAY_OUT)).otherwise(F.col("id")).alias("id")).agg(
+        F.sum("restart").alias("restart")), "id")
+    rank = inner_nodes.select("id", F.col("restart").alias("rank"))
     for i in count(1):
-        dangling = rank.filter("dangling").agg(F.sum("rank")).first()[0] or 0.0
-        contrib = rank.join(links, rank["node"] == links["src"]).groupBy("dst").agg(
-            F.sum(F.col("rank") * F.col("share")).alias("c"))
-        old = rank.select("node", F.col("rank").alias("old"))
-        new = nodes.join(contrib, nodes["node"] == contrib["dst"], "left").select(
-            "node", "dangling", "restart",
-            (F.col("restart") * F.lit(1.0 - damping + damping * dangling) + F.lit(damping) * F.coalesce(F.col("c"), F.lit(0.0)))
-            .alias("rank"))
-        rank = _cut(new)
+        old = rank.select("id", F.col("rank").alias("old"))
+        rank = _cut(_pass_on(rank, inner_links, inner_nodes, damping).select("id", "rank"))
         if i % check_every == 0:
             change = F.when(F.col("old") > 0, F.abs(F.col("rank") - F.col("old")) / F.col("old")).when(F.col("rank") > 0, F.lit(1.0))
-            delta = rank.join(old, "node").agg(F.max(change)).first()[0]
+            delta = rank.join(old, "id").agg(F.max(change)).first()[0]
             if delta is None or delta < tol:
                 break
-    return rank.select("node", "rank")
+    inner_links.unpersist()
+    inner_nodes.unpersist()
+    return _pass_on(rank, links, nodes, damping).select("node", "rank")
 
 
 def _transaction_graph(tx: DataFrame) -> tuple[DataFrame, DataFrame]:

@@ -85,6 +85,36 @@ def test_restarted_pagerank_solves_its_equation(spark):
     assert np.allclose([got[n] for n in names], exp, rtol=1e-3)
 
 
+def _exchanges(plan) -> int:
+    """Shuffles of a physical plan, without those that filled the tables it finds in storage."""
+    if plan.nodeName() == "AdaptiveSparkPlan":
+        return _exchanges(plan.initialPlan())
+    below = plan.children()
+    return (plan.nodeName() == "Exchange") + sum(_exchanges(below.apply(i)) for i in range(below.size()))
+
+
+def _shuffles_of_steps(spark, monkeypatch, **kwargs) -> list[int]:
+    """Shuffles in each of the last five steps of a PageRank whose tables are too large to broadcast."""
+    found, cut = [], graph._cut
+
+    def counted(df):
+        found.append(_exchanges(df._jdf.queryExecution().executedPlan()))
+        return cut(df)
+
+    monkeypatch.setattr(graph, "_cut", counted)
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        links = [(s, d, 1.0) for s in "ab" for d in "ab"]  # settled after one step
+        graph.pagerank(spark.createDataFrame(links, "src string, dst string, w double"), **kwargs)
+    finally:
+        spark.conf.unset("spark.sql.autoBroadcastJoinThreshold")
+    return found[-5:]
+
+
+def test_pagerank_steps_shuffle_ranks_and_sums_but_no_links(spark, monkeypatch):
+    assert max(_shuffles_of_steps(spark, monkeypatch)) == 2
+
+
 @pytest.mark.parametrize("base", BASES, ids=os.path.basename)
 def test_funding_clusters_match_union_find(spark, base):
     con = duck(base)
