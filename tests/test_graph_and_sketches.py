@@ -115,6 +115,11 @@ def test_pagerank_steps_shuffle_ranks_and_sums_but_no_links(spark, monkeypatch):
     assert max(_shuffles_of_steps(spark, monkeypatch)) == 2
 
 
+def test_restarted_pagerank_steps_shuffle_no_links_either(spark, monkeypatch):
+    treasury = spark.createDataFrame([("a",)], "node string")
+    assert max(_shuffles_of_steps(spark, monkeypatch, restart=treasury)) == 2
+
+
 @pytest.mark.parametrize("base", BASES, ids=os.path.basename)
 def test_funding_clusters_match_union_find(spark, base):
     con = duck(base)
