@@ -114,14 +114,15 @@ def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: fl
     belong to the graph even without edges; ranks then tell how close a node is
     to them, and are exactly 0 where no path leads.
 
-    Ranks are exact to a relative change of ``tol`` in the last step.
+    Ranks are exact to a relative change of ``tol`` in the last step, taken
+    over nodes with outgoing edges; the ranks of all others follow from theirs.
     ``extra_nodes`` (column ``node``) adds nodes that have no edges at all.
     Power iteration: each step is one join of the rank vector with the links
     on ``src`` and one aggregation by ``dst``.  Steps know nodes by number, and
     the links stay where they are: only ranks and sums of them are shuffled.
     Nodes without outgoing edges hand all they have to the restart, whichever
-    of them has it, so the steps treat them as one node; a last step over all
-    links tells them apart.
+    of them has it, so the steps treat them as one node; the last step is taken
+    again over all links to tell them apart.
     """
     sides = [edges.select(F.col("src").alias("node"), F.lit(False).alias("dangling"), "w"),
              edges.select(F.col("dst").alias("node"), F.lit(True).alias("dangling"), F.lit(None).cast("double").alias("w"))]
@@ -148,16 +149,15 @@ def pagerank(edges: DataFrame, extra_nodes: DataFrame | None = None, damping: fl
         F.sum("restart").alias("restart")), "id")
     rank = inner_nodes.select("id", F.col("restart").alias("rank"))
     for i in count(1):
-        old = rank.select("id", F.col("rank").alias("old"))
-        rank = _cut(_pass_on(rank, inner_links, inner_nodes, damping).select("id", "rank"))
+        before, rank = rank, _cut(_pass_on(rank, inner_links, inner_nodes, damping).select("id", "rank"))
         if i % check_every == 0:
             change = F.when(F.col("old") > 0, F.abs(F.col("rank") - F.col("old")) / F.col("old")).when(F.col("rank") > 0, F.lit(1.0))
-            delta = rank.join(old, "id").agg(F.max(change)).first()[0]
+            delta = rank.join(before.select("id", F.col("rank").alias("old")), "id").agg(F.max(change)).first()[0]
             if delta is None or delta < tol:
                 break
     inner_links.unpersist()
     inner_nodes.unpersist()
-    return _pass_on(rank, links, nodes, damping).select("node", "rank")
+    return _pass_on(before, links, nodes, damping).select("node", "rank")
 
 
 def _transaction_graph(tx: DataFrame) -> tuple[DataFrame, DataFrame]:
